@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A master table is broadcast only when it has at most this many rows.
+MASTER_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def guarded_broadcast(df: DataFrame, max_rows: int = MASTER_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast after checking its row count, else leave the join to a shuffle.
+
+    The count reads only the (small) master table, and the limit keeps the
+    broadcast bounded whatever the data volume.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
