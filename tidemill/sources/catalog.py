@@ -40,3 +40,4 @@ def hive_io(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines saved as a catalog table partitioned by load batch, then read back by name."""
     db = scratch_database(spark, "catalog_io")
     return save_partitioned(read_table(spark, tables_dir, "trade_order_lines"), f"{db}.trade_order_lines", "dt")
+
