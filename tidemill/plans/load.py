@@ -183,11 +183,14 @@ def refresh(
     scope: Scope,
     fill: dict | None = None,
     set_aside: CatalogTarget | None = None,
+    count_table: bool = False,
 ) -> LoadReport:
     """Replace a scope of the target with the source rows (see the module notes).
 
     Source rows outside the scope fail the run and leave the target as it
     was; with ``set_aside`` they are written there instead, with a reason.
+    The scope is counted after the load; the whole table only with
+    ``count_table``, since that reads the footers of every file of the table.
     """
     area = StageArea(spark, "refresh")
     report = LoadReport("error", target.name, scope.partition)
@@ -226,7 +229,8 @@ def refresh(
         report.status = "success"
         report.rows_written = n_new
         report.rows_in_scope = target.count(None if scope.kind == "table" else scope.partition)
-        report.rows_in_target = target.count()
+        if count_table or scope.kind == "table":
+            report.rows_in_target = report.rows_in_scope if scope.kind == "table" else target.count()
         return report
     except Exception as exc:
         report.status = "error"
