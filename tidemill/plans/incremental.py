@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.tables import read_table
 from tidemill.targets.catalog import CatalogTarget
+from tidemill.workspace import scratch_database
 
 CUTOFF_SCHEMA = "job string, cutoff timestamp_ntz, rows bigint, recorded_at timestamp_ntz"
 
@@ -51,3 +53,20 @@ def copy_since(
     nxt = got.get("hi") or cutoff
     ledger.record(job, nxt, n)
     return n, nxt
+
+
+def incremental_extract_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders created after the cut-off copied into a new target; the next cut-off is recorded."""
+    orders = read_table(spark, tables_dir, "pos_orders").select(
+        "order_id", "store_id", "order_status", "total_amount", "create_date"
+    )
+    db = scratch_database(spark, "incremental")
+    target = CatalogTarget(spark, f"{db}.orders_since")
+    copy_since(spark, orders, target, "create_date", CutoffLedger(spark, f"{db}.cutoffs"), "pos_orders", dt.datetime(2024, 6, 1))
+    return target.read()
+
+
+INCREMENTAL_EXTRACT_SINCE_SQL = """
+SELECT order_id, store_id, order_status, total_amount, create_date FROM pos_orders
+WHERE create_date > TIMESTAMP '2024-06-01 00:00:00'
+"""

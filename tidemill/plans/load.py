@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_partition_value
+from tidemill.tables import read_table
 from tidemill.targets.catalog import CatalogTarget, StageArea, TableExistsError, quote
+from tidemill.workspace import scratch_database
 
 WRITE_MODES = ("append", "overwrite", "error", "ignore")
 
@@ -284,3 +286,32 @@ def replace_day_partitions(spark: SparkSession, rows: DataFrame, target: Catalog
     finally:
         area.close()
 
+
+
+# ---------------------------------------------------------------- load counts
+
+COUNTED_DAY = dt.date(2024, 3, 15)
+
+
+def _copy_day_lines(spark: SparkSession, tables_dir: str, label: str) -> LoadReport:
+    lines = read_table(spark, tables_dir, "trade_order_lines")
+    target = CatalogTarget(spark, f"{scratch_database(spark, label)}.day_lines")
+    return migrate(spark, lines.where(F.col("cdate") == F.lit(COUNTED_DAY)), target)
+
+
+def count_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows one day's source query returned, counted by the load that read them."""
+    report = _copy_day_lines(spark, tables_dir, "count_source")
+    return spark.createDataFrame([(report.rows_read,)], "rows_source bigint")
+
+
+COUNT_SOURCE_SQL = "SELECT count(*) AS rows_source FROM trade_order_lines WHERE cdate = DATE '2024-03-15'"
+
+
+def count_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a write handed to a new target, counted in the same pass as the write."""
+    report = _copy_day_lines(spark, tables_dir, "count_written")
+    return spark.createDataFrame([(report.rows_written,)], "rows_written bigint")
+
+
+COUNT_WRITTEN_SQL = "SELECT count(*) AS rows_written FROM trade_order_lines WHERE cdate = DATE '2024-03-15'"
