@@ -17,8 +17,9 @@ from tidemill.tables import read_table
 ANOMALY_Z = 3.5
 # Days of history a store needs on a weekday before that weekday is judged.
 MIN_HISTORY_DAYS = 4
-# Scales a median absolute deviation to a standard deviation under normal noise.
+# Scale a median (or mean) absolute deviation to a standard deviation under normal noise.
 MAD_SCALE = 1.4826
+MEAN_AD_SCALE = 1.2533
 # Recent days that set a store's forecast level, and the forecast horizon in days.
 LEVEL_DAYS = 28
 HORIZON_DAYS = 7
@@ -34,13 +35,17 @@ def store_day_volume(rows: DataFrame, n_col: str) -> DataFrame:
     )
 
 
-def _robust_z(x: str, median: str, mad: str, floor: F.Column) -> F.Column:
+def _robust_z(x: str, median: str, mad: str, mean_ad: str, floor: F.Column) -> F.Column:
     """Deviation from the median in robust standard deviations.
 
-    The spread has a floor so that a history without variation (MAD 0) still
-    scores a change: one row for counts, one percent of the median for amounts.
+    When more than half the history sits on the median (MAD 0) the mean
+    absolute deviation sets the spread instead, and a floor (one row for
+    counts, one percent of the median for amounts) keeps a history without
+    any variation from making every change infinite.
     """
-    spread = F.greatest(F.col(mad) * F.lit(MAD_SCALE), floor)
+    spread = F.when(F.col(mad) > 0, F.col(mad) * F.lit(MAD_SCALE)).otherwise(
+        F.greatest(F.col(mean_ad) * F.lit(MEAN_AD_SCALE), floor)
+    )
     return (F.col(x).cast("double") - F.col(median)) / spread
 
 
@@ -65,15 +70,17 @@ def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMAL
         .agg(
             F.percentile_approx(F.abs(F.col("n_rows") - F.col("median_rows")), 0.5, 10000).alias("mad_rows"),
             F.percentile_approx(F.abs(F.col("amount").cast("double") - F.col("median_amount")), 0.5, 10000).alias("mad_amount"),
+            F.avg(F.abs(F.col("n_rows") - F.col("median_rows"))).alias("mean_ad_rows"),
+            F.avg(F.abs(F.col("amount").cast("double") - F.col("median_amount"))).alias("mean_ad_amount"),
         )
     )
     scored = (
         cand.join(base, ["store_id", "weekday"], "left")
         .join(dev, ["store_id", "weekday"], "left")
-        .withColumn("z_rows", _robust_z("n_rows", "median_rows", "mad_rows", F.lit(1.0)))
+        .withColumn("z_rows", _robust_z("n_rows", "median_rows", "mad_rows", "mean_ad_rows", F.lit(1.0)))
         .withColumn(
             "z_amount",
-            _robust_z("amount", "median_amount", "mad_amount", F.greatest(F.abs("median_amount") * 0.01, F.lit(0.01))),
+            _robust_z("amount", "median_amount", "mad_amount", "mean_ad_amount", F.greatest(F.abs("median_amount") * 0.01, F.lit(0.01))),
         )
     )
     judged = F.coalesce(F.col("history_days"), F.lit(0)) >= MIN_HISTORY_DAYS
