@@ -272,14 +272,7 @@ def replace_day_partitions(spark: SparkSession, rows: DataFrame, target: Catalog
     try:
         dated = rows.where(F.col(target.date_column).isNotNull())
         staged = area.stage(target.align(dated, fill), "rows")
-        key = "spark.sql.sources.partitionOverwriteMode"
-        old = spark.conf.get(key, "static")
-        spark.conf.set(key, "dynamic")
-        try:
-            select = ", ".join(quote(c) for c in target.columns())
-            spark.sql(f"INSERT OVERWRITE TABLE {quote(target.name)} SELECT {select} FROM {quote(staged.table)}")
-        finally:
-            spark.conf.set(key, old)
+        target.overwrite_named_partitions_from(staged.table)
         # one row per loaded day: small enough to keep after the stage is dropped
         counts = spark.table(staged.table).groupBy(target.partition_column).agg(F.count(F.lit(1)).alias("n_rows"))
         return spark.createDataFrame(counts.collect(), f"{target.partition_column} string, n_rows bigint")

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tidemill.functions.dates import compact_day
 from tidemill.operators.rollup import AMOUNT_TYPE, ROLLUP_KEYS
 from tidemill.sources.records import split_records
-from tidemill.targets.catalog import CatalogTarget, StageArea, quote
+from tidemill.targets.catalog import CatalogTarget, StageArea
 
 ROLLUP_SCHEMA = "cdate date, store_id bigint, item_id bigint, amount decimal(18,2), n_rows bigint, part string"
 
@@ -73,15 +73,7 @@ def rollup_table(spark: SparkSession, name: str) -> CatalogTarget:
 
 
 def _dynamic_overwrite(spark: SparkSession, target: CatalogTarget, staged_table: str) -> None:
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        cols = ", ".join(quote(c) for c in target.columns())
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(target.name)} SELECT {cols} FROM {quote(staged_table)}")
-    finally:
-        spark.conf.set(key, old)
-
+    target.overwrite_named_partitions_from(staged_table)
 
 def _touched_partitions(target: DataFrame, updated: DataFrame) -> DataFrame:
     parts = updated.select("part").distinct()

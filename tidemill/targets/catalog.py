@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import contextlib
 import re
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -36,16 +37,33 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Whether INSERT OVERWRITE without a full partition spec replaces every partition (static) or
+# only those the new rows name (dynamic) is a session setting, and per-write options do not
+# override it for catalog tables.  Statements that depend on it hold this lock while they set
+# it and run, so loads running in parallel threads of one session cannot change it under
+# each other.  Overwrites of one named partition do not depend on it and need no lock.
+_OVERWRITE_MODE_LOCK = threading.RLock()
+
+
 @contextlib.contextmanager
-def static_overwrite(spark: SparkSession):
-    """Run with static partition overwrite, whatever the session default."""
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run the enclosed statement with ``mode`` (static or dynamic) partition overwrite."""
     key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, "static")
-    spark.conf.set(key, "static")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    with _OVERWRITE_MODE_LOCK:
+        old = spark.conf.get(key, "static")
+        spark.conf.set(key, mode)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, old)
+
+
+def static_overwrite(spark: SparkSession):
+    return overwrite_mode(spark, "static")
+
+
+def dynamic_overwrite(spark: SparkSession):
+    return overwrite_mode(spark, "dynamic")
 
 
 @dataclass
@@ -161,9 +179,18 @@ class CatalogTarget:
         """Replace the whole table, or one partition, with the staged rows in one statement."""
         cols = [c for c in self.columns() if partition is None or c != self.partition_column]
         select = ", ".join(quote(c) for c in cols)
-        spec = f" PARTITION ({quote(self.partition_column)} = {sql_string(partition)})" if partition is not None else ""
+        if partition is not None:
+            spec = f"PARTITION ({quote(self.partition_column)} = {sql_string(partition)})"
+            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)} {spec} SELECT {select} FROM {quote(staged.table)}")
+            return
         with static_overwrite(self.spark):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)}{spec} SELECT {select} FROM {quote(staged.table)}")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)} SELECT {select} FROM {quote(staged.table)}")
+
+    def overwrite_named_partitions_from(self, staged_table: str) -> None:
+        """Replace exactly the partitions the staged rows name, in one statement."""
+        select = ", ".join(quote(c) for c in self.columns())
+        with dynamic_overwrite(self.spark):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)} SELECT {select} FROM {quote(staged_table)}")
 
     def insert_from(self, staged: Staged) -> None:
         """Append the staged rows in one job commit."""
