@@ -292,3 +292,45 @@ j AS (SELECT o.order_id, o.total_amount, CAST(coalesce(s.lines_amount, 0) AS DEC
 SELECT order_id, total_amount, lines_amount, CAST(total_amount - lines_amount AS DECIMAL(18,2)) AS diff
 FROM j WHERE total_amount <> lines_amount
 """
+
+
+# ---------------------------------------------------------------- freshness
+
+def partition_staleness(lines: DataFrame, target: DataFrame) -> DataFrame:
+    """Per target partition: when it was last loaded against when its day's source rows last changed.
+
+    A partition is stale when a source row of its day changed after the
+    partition's newest load; such partitions are due for a reload.  Both sides
+    are aggregated per day before they are joined.
+    """
+    changed = (
+        lines.where(F.col("cdate").isNotNull())
+        .groupBy(compact_day(F.col("cdate")).alias("part"))
+        .agg(F.max("update_time").alias("source_changed_at"), F.count(F.lit(1)).alias("source_rows"))
+    )
+    loaded = target.groupBy("part").agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("target_rows"))
+    return loaded.join(changed, "part", "left").select(
+        "part",
+        "loaded_at",
+        "source_changed_at",
+        "target_rows",
+        F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+        F.coalesce(F.col("source_changed_at") > F.col("loaded_at"), F.lit(False)).alias("is_stale"),
+    )
+
+
+def partition_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which loaded day partitions were loaded before the last change of their source rows."""
+    return partition_staleness(
+        read_table(spark, tables_dir, "trade_order_lines"), read_table(spark, tables_dir, "mart_store_item_day")
+    )
+
+
+PARTITION_FRESHNESS_SQL = """
+WITH c AS (SELECT strftime(cdate, '%Y%m%d') AS part, max(update_time) AS source_changed_at, count(*) AS source_rows
+           FROM trade_order_lines WHERE cdate IS NOT NULL GROUP BY 1),
+l AS (SELECT part, max(loaded_at) AS loaded_at, count(*) AS target_rows FROM mart_store_item_day GROUP BY part)
+SELECT l.part, l.loaded_at, c.source_changed_at, l.target_rows, coalesce(c.source_rows, 0) AS source_rows,
+       coalesce(c.source_changed_at > l.loaded_at, false) AS is_stale
+FROM l LEFT JOIN c ON l.part = c.part
+"""
