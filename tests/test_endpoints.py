@@ -81,3 +81,7 @@ def test_password_never_shown(spark):
     out = endpoint_addresses(df).collect()
     assert out[0].address == "jdbc:mysql://h:3306/d"
     assert "not-a-real-secret" not in str(out)
+
+
+def test_oracle_service_name_form():
+    assert address(ep("oracle", oracle_service=True)) == "jdbc:oracle:thin:@//db.example.test:1521/sales"

@@ -151,3 +151,9 @@ def test_backfill_replaces_named_days_only(spark, target):
     per_part = {r[0]: r[1] for r in load.replace_day_partitions(spark, src, target).collect()}
     assert per_part == {"20240201": 1, "20240301": 1}
     assert ids(target) == [1, 2, 3, 20, 21]
+
+
+def test_strays_can_be_loaded_as_they_are(spark, target):
+    stray = q(spark, Q + [(11, dt.date(2024, 2, 1), "20240201")])
+    r = load.refresh(spark, stray, target, load.Scope.whole_partition("20240101"), load_strays=True)
+    assert ids(target) == [4, 10, 11] and r.rows_written == 2

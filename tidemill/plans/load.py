@@ -186,12 +186,14 @@ def refresh(
     fill: dict | None = None,
     set_aside: CatalogTarget | None = None,
     count_table: bool = False,
+    load_strays: bool = False,
 ) -> LoadReport:
     """Replace a scope of the target with the source rows (see the module notes).
 
     Source rows outside the scope fail the run and leave the target as it
-    was; with ``set_aside`` they are written there instead, with a reason.
-    The scope is counted after the load; the whole table only with
+    was; with ``set_aside`` they are written there instead, with a reason, and
+    with ``load_strays`` they are appended outside the scope as they are (they
+    then repeat on every re-run, so this is off by default).  The scope is counted after the load; the whole table only with
     ``count_table``, since that reads the footers of every file of the table.
     """
     area = StageArea(spark, "refresh")
@@ -225,9 +227,18 @@ def refresh(
             n_new, strays = staged.rows, int(staged.metrics["strays"] or 0)
         if report.rows_read is None:
             report.rows_read = n_new
-        if strays:
+        if strays and not load_strays:
             raise ValueError(f"{strays} source rows lie outside {scope.kind} {scope.partition or ''}".strip())
-        target.overwrite_from(staged, None if scope.kind == "table" else scope.partition)
+        if strays:
+            # rows filed in the refreshed partition replace it; the others are appended as they are
+            part = F.coalesce(F.col(target.partition_column) == F.lit(scope.partition), F.lit(False))
+            scoped = area.stage(spark.table(staged.table).where(part), "scoped")
+            outside = area.stage(spark.table(staged.table).where(~part), "outside")
+            target.overwrite_from(scoped, scope.partition)
+            if outside.rows:
+                target.insert_from(outside)
+        else:
+            target.overwrite_from(staged, None if scope.kind == "table" else scope.partition)
         report.status = "success"
         report.rows_written = n_new
         report.rows_in_scope = target.count(None if scope.kind == "table" else scope.partition)
