@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.functions.dates import parse_partition_value
 from tidemill.plans.load import LoadError, Scope, load_stamp, refresh
 from tidemill.sources.endpoints import Endpoint, lookup_endpoint
 from tidemill.targets.catalog import CatalogTarget
@@ -130,9 +129,5 @@ def main(argv: list[str] | None = None) -> int:
     return outcome.exit_code()
 
 
-def partition_compact(value: str) -> str:
-    return parse_partition_value(value).compact
-
-
 if __name__ == "__main__":
     sys.exit(main())

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_partition_value
 from tidemill.tables import read_table
-from tidemill.targets.catalog import CatalogTarget, StageArea, TableExistsError, quote
+from tidemill.targets.catalog import CatalogTarget, StageArea, TableExistsError
 from tidemill.workspace import scratch_database
 
 WRITE_MODES = ("append", "overwrite", "error", "ignore")
@@ -193,11 +193,16 @@ def refresh(
     Source rows outside the scope fail the run and leave the target as it
     was; with ``set_aside`` they are written there instead, with a reason, and
     with ``load_strays`` they are appended outside the scope as they are (they
-    then repeat on every re-run, so this is off by default).  The scope is counted after the load; the whole table only with
+    then repeat on every re-run, so this is off by default).
+
+    The scope is counted after the load; the whole table only with
     ``count_table``, since that reads the footers of every file of the table.
+    If the final overwrite itself fails, the staged rows are kept and named in
+    the error, so the scope can be published again from them.
     """
     area = StageArea(spark, "refresh")
     report = LoadReport("error", target.name, scope.partition)
+    publishing = None
     try:
         # a source without the partition column is filed by its own dates, so rows of
         # another day show up as outside the scope instead of being loaded into it
@@ -209,7 +214,7 @@ def refresh(
             flagged = spark.table(staged_all.table)
             strays = int(staged_all.metrics["strays"] or 0)
             if strays:
-                set_aside.append(_stray_reason(flagged.where(~F.col("__in")).drop("__in"), target, scope))
+                set_aside.append(_stray_reason(flagged.where(~F.col("__in")).drop("__in"), target))
             new_rows = flagged.where(F.col("__in")).drop("__in")
             report.rows_read = staged_all.rows
             report.rows_set_aside = strays
@@ -229,6 +234,7 @@ def refresh(
             report.rows_read = n_new
         if strays and not load_strays:
             raise ValueError(f"{strays} source rows lie outside {scope.kind} {scope.partition or ''}".strip())
+        publishing = staged.table
         if strays:
             # rows filed in the refreshed partition replace it; the others are appended as they are
             part = F.coalesce(F.col(target.partition_column) == F.lit(scope.partition), F.lit(False))
@@ -239,6 +245,7 @@ def refresh(
                 target.insert_from(outside)
         else:
             target.overwrite_from(staged, None if scope.kind == "table" else scope.partition)
+        publishing = None
         report.status = "success"
         report.rows_written = n_new
         report.rows_in_scope = target.count(None if scope.kind == "table" else scope.partition)
@@ -247,14 +254,15 @@ def refresh(
         return report
     except Exception as exc:
         report.status = "error"
-        report.error_message = str(exc)
+        report.error_message = str(exc) if publishing is None else f"{exc} (staged rows kept in {publishing})"
         report.rows_read = report.rows_written = report.rows_in_target = report.rows_in_scope = None
         raise LoadError(report) from exc
     finally:
-        area.close()
+        if publishing is None:
+            area.close()
 
 
-def _stray_reason(rows: DataFrame, target: CatalogTarget, scope: Scope) -> DataFrame:
+def _stray_reason(rows: DataFrame, target: CatalogTarget) -> DataFrame:
     d = F.col(target.date_column)
     return rows.withColumn("reason", F.when(d.isNull(), F.lit("null_date")).otherwise(F.lit("other_day")))
 

@@ -23,7 +23,7 @@ def scale_settings(input_bytes: int, cores: int, target_bytes: int = 256 * MB, b
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.shuffle.partitions": str(min(partitions, 100_000)),
+        "spark.sql.shuffle.partitions": str(min(partitions, 500_000)),
         "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * MB)),
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.sources.partitionOverwriteMode": "static",
