@@ -23,7 +23,7 @@ def line(i, day, store=1, item=1, amount="1.00"):
     return (i, day, store, item, amt, dt.datetime(2024, 3, 5, 10, 0, i % 60))
 
 
-ROUNDS = [
+ARRIVALS = [
     [line(1, D1), line(2, D1, item=2), line(3, D2, amount=None), line(3, D2, amount=None)],
     [line(4, D1, amount="-0.50"), line(5, None), line(6, D3, store=2)],  # a late row of D1, an undated row
     [line(7, D2, amount="2.25"), line(1, D1)],  # a late row of D2 and an exact repeat
@@ -39,7 +39,7 @@ def test_append_stream_exactly_once_across_restarts(spark):
     landing, out, ck = (os.path.join(run, p) for p in ("landing", "out", "ck"))
     schema = spark.createDataFrame([], LINES).schema
     seen = []
-    for rows in ROUNDS:
+    for rows in ARRIVALS:
         land(spark, landing, rows)
         seen += rows
         jobs.run_to_end(jobs.append_stream(jobs.file_stream(spark, landing, schema, 1), out, ck))
@@ -55,7 +55,7 @@ def test_rollup_stream_counts_late_rows_once(spark):
     name = f"{scratch_database(spark, 'stream_rollup_test')}.rollup"
     schema = spark.createDataFrame([], LINES).schema
     seen = []
-    for rows in ROUNDS:
+    for rows in ARRIVALS:
         land(spark, landing, rows)
         seen += rows
         jobs.run_to_end(jobs.rollup_stream(spark, jobs.file_stream(spark, landing, schema, 1), name, ck))
@@ -79,7 +79,7 @@ def test_late_day_refresh_replaces_touched_days_only(spark):
     target = CatalogTarget(spark, f"{db}.mart")
     schema = spark.createDataFrame([], LINES).schema
     seen = []
-    for rows in ROUNDS:
+    for rows in ARRIVALS:
         land(spark, landing, rows)
         seen += rows
         q = late_day_refresh(spark, jobs.file_stream(spark, landing, schema, 1), target, load_stamp("t"), ck, f"{db}.running")

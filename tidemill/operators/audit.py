@@ -160,7 +160,7 @@ def multiset_diff(source: DataFrame, target: DataFrame, columns: list[str]) -> D
 
 
 def reconciliation(source: DataFrame, target: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: source and target row counts, missing and extra copies, and a verdict."""
+    """One row: source and target row counts, missing and extra copies, and a status."""
     counts = copy_counts(source, target, columns).agg(
         F.sum("in_source").alias("rows_source"),
         F.sum("in_target").alias("rows_target"),

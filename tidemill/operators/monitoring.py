@@ -15,7 +15,7 @@ from tidemill.tables import read_table
 
 # A robust z-score above this flags a store-day.
 ANOMALY_Z = 3.5
-# Days of history a store needs on a weekday before that weekday is judged.
+# Days of history a store needs on a weekday before that weekday is scored.
 MIN_HISTORY_DAYS = 4
 # Scale a median (or mean) absolute deviation to a standard deviation under normal noise.
 MAD_SCALE = 1.4826
@@ -83,9 +83,9 @@ def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMAL
             _robust_z("amount", "median_amount", "mad_amount", "mean_ad_amount", F.greatest(F.abs("median_amount") * 0.01, F.lit(0.01))),
         )
     )
-    judged = F.coalesce(F.col("history_days"), F.lit(0)) >= MIN_HISTORY_DAYS
-    rows_out = judged & F.coalesce(F.abs("z_rows") > z, F.lit(False))
-    amount_out = judged & F.coalesce(F.abs("z_amount") > z, F.lit(False))
+    has_history = F.coalesce(F.col("history_days"), F.lit(0)) >= MIN_HISTORY_DAYS
+    rows_out = has_history & F.coalesce(F.abs("z_rows") > z, F.lit(False))
+    amount_out = has_history & F.coalesce(F.abs("z_amount") > z, F.lit(False))
     return scored.select(
         compact_day(F.col("cdate")).alias("part"),
         "cdate",
@@ -102,7 +102,7 @@ def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMAL
         F.when(rows_out & amount_out, F.lit("rows_and_amount"))
         .when(rows_out, F.lit("rows"))
         .when(amount_out, F.lit("amount"))
-        .when(~judged, F.lit("too_little_history"))
+        .when(~has_history, F.lit("too_little_history"))
         .alias("reason"),
     )
 
