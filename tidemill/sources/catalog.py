@@ -41,3 +41,5 @@ def hive_io(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = scratch_database(spark, "catalog_io")
     return save_partitioned(read_table(spark, tables_dir, "trade_order_lines"), f"{db}.trade_order_lines", "dt")
 
+
+HIVE_IO_SQL = "SELECT * FROM trade_order_lines"

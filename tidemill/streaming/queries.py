@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.operators.rollup import DAILY_SALES_ROLLUP_SQL
+from tidemill.sources.records import RECORDS_TO_TABLE_SQL
 from tidemill.streaming import jobs
 from tidemill.tables import read_table, table_path
 from tidemill.targets.catalog import CatalogTarget
@@ -49,3 +51,10 @@ def late_day_refresh(spark: SparkSession, stream: DataFrame, target: CatalogTarg
     rollup = jobs.rollup_table(spark, rollup_name)
     publish = jobs.publish_days(spark, rollup, target, fill)
     return jobs.rollup_stream(spark, stream, rollup_name, checkpoint, publish)
+
+
+STREAM_APPEND_ORDER_LINES_SQL = "SELECT * FROM trade_order_lines"
+# the maintained totals equal the batch rollup of every arrived line
+STREAM_DAILY_ROLLUP_SQL = DAILY_SALES_ROLLUP_SQL
+# the loaded records equal the batch load of every arrived record
+STREAM_RECORDS_TO_TABLE_SQL = RECORDS_TO_TABLE_SQL
