@@ -97,3 +97,12 @@ def slice_bounds_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen line_id slices holding about equal row counts."""
     lines = read_table(spark, tables_dir, "trade_order_lines").select("line_id")
     return rows_per_slice(spark, lines, "line_id", balanced_bounds(lines, "line_id", SLICES))
+
+
+def slice_reconciliation(spark: SparkSession, source: DataFrame, target: DataFrame, key: str, bounds: list[tuple[int, int]]) -> DataFrame:
+    """Rows per slice on both sides of a copy, so a gap or repeat shows up in the slice it came from."""
+    s = rows_per_slice(spark, source, key, bounds).withColumnRenamed("n_rows", "source_rows")
+    t = rows_per_slice(spark, target, key, bounds).select("slice_no", F.col("n_rows").alias("target_rows"))
+    return s.join(t, "slice_no").withColumn(
+        "status", F.when(F.col("source_rows") == F.col("target_rows"), F.lit("match")).otherwise(F.lit("mismatch"))
+    )
