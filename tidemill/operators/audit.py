@@ -334,3 +334,32 @@ SELECT l.part, l.loaded_at, c.source_changed_at, l.target_rows, coalesce(c.sourc
        coalesce(c.source_changed_at > l.loaded_at, false) AS is_stale
 FROM l LEFT JOIN c ON l.part = c.part
 """
+
+
+# ---------------------------------------------------------------- line counts
+
+def header_line_count_mismatch(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order headers whose reported line count differs from the distinct lines that arrived (0 when none)."""
+    found = lines.groupBy("order_id").agg(F.countDistinct("line_id").alias("lines_found"))
+    joined = orders.select("order_id", "line_count").join(found, "order_id", "left").withColumn(
+        "lines_found", F.coalesce(F.col("lines_found"), F.lit(0).cast("bigint"))
+    )
+    return joined.where(F.col("line_count") != F.col("lines_found")).withColumn(
+        "diff", F.col("lines_found") - F.col("line_count")
+    )
+
+
+def order_line_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order headers whose line count disagrees with the order lines loaded for them."""
+    return header_line_count_mismatch(
+        read_table(spark, tables_dir, "pos_orders"), read_table(spark, tables_dir, "trade_order_lines")
+    )
+
+
+ORDER_LINE_COUNT_MISMATCH_SQL = """
+WITH l AS (SELECT order_id, count(DISTINCT line_id) AS lines_found FROM trade_order_lines GROUP BY order_id)
+SELECT o.order_id, o.line_count, coalesce(l.lines_found, 0) AS lines_found,
+       coalesce(l.lines_found, 0) - o.line_count AS diff
+FROM pos_orders o LEFT JOIN l ON o.order_id = l.order_id
+WHERE o.line_count <> coalesce(l.lines_found, 0)
+"""
