@@ -99,3 +99,10 @@ def test_restart_chains_match_a_walk(spark):
     got = {r.request_id: (r.root_request_id, r.depth, r.final_status) for r in chain_status(spark.createDataFrame(rows, REQ)).collect()}
     assert got == brute_force_chains(rows)
     assert got[40] == (1, 39, "success") and got[51] == (50, 1, "pending") and got[61] == (60, 1, "success")
+
+
+def test_cyclic_links_get_no_root(spark):
+    rows = [req(1, prev=2, status="error"), req(2, prev=1, status="error"), req(3, prev=2, status=None), req(4, status="success"), req(5, prev=4)]
+    got = {r.request_id: (r.root_request_id, r.depth, r.final_status) for r in chain_status(spark.createDataFrame(rows, REQ)).collect()}
+    assert got[1] == got[2] == got[3] == (None, None, None)
+    assert got[4] == (4, 0, "pending") and got[5] == (4, 1, "pending")
