@@ -148,12 +148,29 @@ def test_backfill_replaces_named_days_only(spark, target):
     src = spark.createDataFrame(
         [(20, dt.date(2024, 2, 1)), (21, dt.date(2024, 3, 1)), (22, None)], "id bigint, cdate date"
     )
-    per_part = {r[0]: r[1] for r in load.replace_day_partitions(spark, src, target).collect()}
+    aside = CatalogTarget(spark, target.name + "_undated")
+    per_part = {r[0]: r[1] for r in load.replace_day_partitions(spark, src, target, set_aside=aside).collect()}
     assert per_part == {"20240201": 1, "20240301": 1}
     assert ids(target) == [1, 2, 3, 20, 21]
+    assert [r.id for r in aside.read().collect()] == [22]
 
 
 def test_strays_can_be_loaded_as_they_are(spark, target):
     stray = q(spark, Q + [(11, dt.date(2024, 2, 1), "20240201")])
     r = load.refresh(spark, stray, target, load.Scope.whole_partition("20240101"), load_strays=True)
     assert ids(target) == [4, 10, 11] and r.rows_written == 2
+
+
+def test_incremental_copy_records_its_cutoff(spark):
+    from tidemill.plans.incremental import CutoffLedger, copy_since
+
+    db = scratch_database(spark, "incremental_test")
+    src = spark.createDataFrame(
+        [(1, dt.datetime(2024, 6, 1)), (2, dt.datetime(2024, 6, 2, 8)), (3, None), (4, dt.datetime(2024, 6, 3))],
+        "id bigint, created timestamp_ntz",
+    )
+    target, ledger = CatalogTarget(spark, f"{db}.copied"), CutoffLedger(spark, f"{db}.cutoffs")
+    n, nxt = copy_since(spark, src, target, "created", ledger, "orders", dt.datetime(2024, 6, 1))
+    assert (n, nxt) == (2, dt.datetime(2024, 6, 3)) and ids(target) == [2, 4]
+    assert copy_since(spark, src, target, "created", ledger, "orders", dt.datetime(2024, 6, 1)) == (0, dt.datetime(2024, 6, 3))
+    assert ids(target) == [2, 4]

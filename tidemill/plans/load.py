@@ -281,16 +281,25 @@ def truncate_partition(target: CatalogTarget, value: str) -> None:
 
 # ---------------------------------------------------------------- backfill
 
-def replace_day_partitions(spark: SparkSession, rows: DataFrame, target: CatalogTarget, fill: dict | None = None) -> DataFrame:
+def replace_day_partitions(
+    spark: SparkSession,
+    rows: DataFrame,
+    target: CatalogTarget,
+    fill: dict | None = None,
+    set_aside: CatalogTarget | None = None,
+) -> DataFrame:
     """Replace, in one statement, every partition that a source day names; other partitions stay.
 
-    Rows with a NULL day load nowhere.  All new rows are staged before any
-    partition is replaced.  Returns the rows loaded per partition.
+    Rows with a NULL day load nowhere; with ``set_aside`` they are written
+    there.  All new rows are staged before any partition is replaced.
+    Returns the rows loaded per partition.
     """
     area = StageArea(spark, "backfill")
     try:
-        dated = rows.where(F.col(target.date_column).isNotNull())
-        staged = area.stage(target.align(dated, fill), "rows")
+        day = F.col(target.date_column)
+        staged = area.stage(target.align(rows.where(day.isNotNull()), fill), "rows")
+        if set_aside is not None:
+            set_aside.append(rows.where(day.isNull()))
         target.overwrite_named_partitions_from(staged.table)
         # one row per loaded day: small enough to keep after the stage is dropped
         counts = spark.table(staged.table).groupBy(target.partition_column).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -299,7 +308,6 @@ def replace_day_partitions(spark: SparkSession, rows: DataFrame, target: Catalog
         area.close()
 
 
-
 # ---------------------------------------------------------------- load counts
 
 COUNTED_DAY = dt.date(2024, 3, 15)
