@@ -13,6 +13,7 @@ import math
 from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def scale_settings(input_bytes: int, cores: int, target_bytes: int = 256 * MB, broadcast_bytes: int = 64 * MB) -> dict[str, str]:
@@ -27,6 +28,8 @@ def scale_settings(input_bytes: int, cores: int, target_bytes: int = 256 * MB, b
         "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * MB)),
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # running totals of streams live in RocksDB on local disk, not on the JVM heap
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
 
 
