@@ -62,3 +62,22 @@ def column_match_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         column_match(src, tgt), "column_name string, source_type string, target_type string, status string"
     )
+
+
+def _spark_type_sql(col: str) -> str:
+    # DuckDB type names written as Spark names; zone-less timestamps are timestamp_ntz in Spark
+    return (
+        f"CASE {col} WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' "
+        f"WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BOOLEAN' THEN 'boolean' "
+        f"WHEN 'DOUBLE' THEN 'double' ELSE lower({col}) END"
+    )
+
+
+COLUMN_MATCH_CHECK_SQL = f"""
+WITH s AS (SELECT lower(column_name) AS c, {_spark_type_sql('column_type')} AS t FROM (DESCRIBE trade_order_lines)),
+g AS (SELECT lower(column_name) AS c, {_spark_type_sql('column_type')} AS t FROM (DESCRIBE mart_store_item_day))
+SELECT coalesce(s.c, g.c) AS column_name, s.t AS source_type, g.t AS target_type,
+       CASE WHEN s.c IS NULL THEN 'missing_in_source' WHEN g.c IS NULL THEN 'missing_in_target'
+            WHEN s.t = g.t THEN 'match' ELSE 'type_differs' END AS status
+FROM s FULL OUTER JOIN g ON s.c = g.c
+"""
