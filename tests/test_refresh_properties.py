@@ -18,7 +18,7 @@ source_st = st.lists(st.integers(100, 150), max_size=8)
 
 
 def bag(rows):
-    return sorted((i, d, p) for i, d, p in rows)
+    return sorted(((i, d, p) for i, d, p in rows), key=repr)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
