@@ -111,3 +111,19 @@ def test_records_stream_lands_each_record_once(spark):
     bad = sorted(r.record_id for r in spark.read.parquet(os.path.join(run, "bad")).collect())
     assert ok == [(1, 1, 1, "a", 2), (4, 2, None, "b", None)]
     assert bad == [2, 3]
+
+
+def test_append_stream_keeps_running_with_a_processing_time_trigger(spark):
+    run = tempfile.mkdtemp(prefix="stream-running-")
+    landing, out, ck = (os.path.join(run, p) for p in ("landing", "out", "ck"))
+    schema = spark.createDataFrame([], LINES).schema
+    land(spark, landing, ARRIVALS[0])
+    q = jobs.append_stream(jobs.file_stream(spark, landing, schema), out, ck, {"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        land(spark, landing, ARRIVALS[1])
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert spark.read.parquet(out).count() == len(ARRIVALS[0]) + len(ARRIVALS[1])

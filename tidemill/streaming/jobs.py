@@ -42,6 +42,11 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
+def _trigger(writer, trigger: dict | None):
+    """Process what has arrived and stop (the default), or e.g. ``{"processingTime": "1 minute"}`` to keep running."""
+    return writer.trigger(**(trigger or {"availableNow": True}))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()
@@ -51,16 +56,15 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ---------------------------------------------------------------- appends
 
-def append_stream(stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    """Append every arriving row to a Parquet folder exactly once; processes what is there, then stops."""
-    return (
+def append_stream(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every arriving row to a Parquet folder exactly once."""
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", folder)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, trigger).start()
 
 
 # ---------------------------------------------------------------- running rollup
@@ -106,7 +110,9 @@ def running_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def rollup_stream(spark: SparkSession, stream: DataFrame, rollup_name: str, checkpoint: str, publish=None) -> StreamingQuery:
+def rollup_stream(
+    spark: SparkSession, stream: DataFrame, rollup_name: str, checkpoint: str, publish=None, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the running rollup table current; ``publish(batch_parts)`` runs after each batch."""
     rollup = rollup_table(spark, rollup_name)
 
@@ -117,14 +123,13 @@ def rollup_stream(spark: SparkSession, stream: DataFrame, rollup_name: str, chec
         if publish is not None:
             publish(parts)
 
-    return (
+    writer = (
         running_totals(stream)
         .writeStream.outputMode("update")
         .foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, trigger).start()
 
 
 def publish_days(spark: SparkSession, rollup: CatalogTarget, target: CatalogTarget, fill: dict):
@@ -148,7 +153,9 @@ def publish_days(spark: SparkSession, rollup: CatalogTarget, target: CatalogTarg
 
 # ---------------------------------------------------------------- record batches
 
-def records_stream(stream: DataFrame, target_folder: str, quarantine_folder: str, checkpoints: str) -> list[StreamingQuery]:
+def records_stream(
+    stream: DataFrame, target_folder: str, quarantine_folder: str, checkpoints: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Typed records to the target and rejected payloads to a quarantine, each exactly once.
 
     The two outputs are two file-sink queries over the same source, each with
@@ -156,6 +163,6 @@ def records_stream(stream: DataFrame, target_folder: str, quarantine_folder: str
     """
     good, bad = split_records(stream, "payload", ["record_id", "batch_id"])
     return [
-        append_stream(good, target_folder, os.path.join(checkpoints, "loaded")),
-        append_stream(bad, quarantine_folder, os.path.join(checkpoints, "rejected")),
+        append_stream(good, target_folder, os.path.join(checkpoints, "loaded"), trigger),
+        append_stream(bad, quarantine_folder, os.path.join(checkpoints, "rejected"), trigger),
     ]

@@ -46,11 +46,19 @@ def stream_records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def late_day_refresh(spark: SparkSession, stream: DataFrame, target: CatalogTarget, fill: dict, checkpoint: str, rollup_name: str):
+def late_day_refresh(
+    spark: SparkSession,
+    stream: DataFrame,
+    target: CatalogTarget,
+    fill: dict,
+    checkpoint: str,
+    rollup_name: str,
+    trigger: dict | None = None,
+):
     """Reload every day partition of ``target`` that newly arrived lines touch."""
     rollup = jobs.rollup_table(spark, rollup_name)
     publish = jobs.publish_days(spark, rollup, target, fill)
-    return jobs.rollup_stream(spark, stream, rollup_name, checkpoint, publish)
+    return jobs.rollup_stream(spark, stream, rollup_name, checkpoint, publish, trigger)
 
 
 STREAM_APPEND_ORDER_LINES_SQL = "SELECT * FROM trade_order_lines"
