@@ -13,12 +13,15 @@ import math
 from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
+GB = 1024 * MB
+# Above this much input, stream state is kept in RocksDB on local disk instead of the JVM heap.
+ROCKSDB_FROM_BYTES = 10 * GB
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def scale_settings(input_bytes: int, cores: int, target_bytes: int = 256 * MB, broadcast_bytes: int = 64 * MB) -> dict[str, str]:
     partitions = max(2 * cores, math.ceil(input_bytes / target_bytes))
-    return {
+    settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,9 +31,11 @@ def scale_settings(input_bytes: int, cores: int, target_bytes: int = 256 * MB, b
         "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * MB)),
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.sources.partitionOverwriteMode": "static",
-        # running totals of streams live in RocksDB on local disk, not on the JVM heap
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
+    if input_bytes >= ROCKSDB_FROM_BYTES:
+        # running totals of large streams live in RocksDB on local disk, not on the JVM heap
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+    return settings
 
 
 def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
