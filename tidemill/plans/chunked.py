@@ -1,24 +1,24 @@
-"""Copying a large table in bounded, resumable slices.
+"""Copying a large table into an empty target in bounded, resumable slices.
 
 The key range is cut once into slices of about equal row counts and the
-plan is written to a ledger table.  Each slice is then copied in its own job
-into its own slice table, replacing whatever an earlier attempt left there,
-and recorded in the ledger once it has committed.  A stopped copy is started
-again with the same ledger and redoes only the slices the ledger lacks.  When
-every slice is recorded, the target is replaced by the union of the slice
-tables in one statement, so the target never holds part of a copy, and a
-repeated publish writes the same rows again rather than adding them twice.
+plan is written to a ledger table.  Each slice is then appended to the target
+by its own job, which Spark commits as a whole, and recorded in the ledger.
+A stopped copy is started again with the same ledger and copies only the
+slices the ledger lacks.  A slice whose job committed just before a stop, but
+which was never recorded, is recognised by rows already present in its key
+range (the target started empty and slices do not overlap) and is recorded
+rather than copied again, so no row is lost or written twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.slicing import balanced_bounds
-from tidemill.targets.catalog import CatalogTarget, quote, static_overwrite
+from tidemill.targets.catalog import CatalogTarget
 
 LEDGER_SCHEMA = "slice_no int, lower bigint, upper bigint, rows bigint, state string, at timestamp_ntz"
 
@@ -70,7 +70,7 @@ def sliced_copy(
     slices: int = 16,
     max_slices: int | None = None,
 ) -> DataFrame | None:
-    """Copy ``source`` into ``target`` slice by slice; returns rows per slice once complete.
+    """Copy ``source`` into the empty ``target`` slice by slice; returns rows per slice once complete.
 
     ``max_slices`` bounds the slices copied by this call (for example to fit
     a maintenance window); the call returns None while slices remain.
@@ -86,17 +86,17 @@ def sliced_copy(
     for k, lo, hi in plan:
         if k in done:
             continue
+        in_slice = _slice_filter(key, k, n, lo, hi)
+        # the min/max statistics of the target's files let this count skip most of them
+        present = target.read().where(in_slice).count()
+        if present:
+            ledger.record([(k, lo, hi, present, "committed", dt.datetime.now())])
+            continue
         if max_slices is not None and copied >= max_slices:
             return None
-        obs = Observation(f"slice_{k}")
-        rows = source.where(_slice_filter(key, k, n, lo, hi)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        rows.write.format("parquet").mode("overwrite").saveAsTable(ledger.slice_table(k))
-        ledger.record([(k, lo, hi, int(obs.get["rows"]), "committed", dt.datetime.now())])
+        written = target.append(source.where(in_slice))
+        ledger.record([(k, lo, hi, written, "committed", dt.datetime.now())])
         copied += 1
-    union = " UNION ALL ".join(f"SELECT * FROM {quote(ledger.slice_table(k))}" for k, _, _ in plan)
-    cols = ", ".join(quote(c) for c in target.columns())
-    with static_overwrite(spark):
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(target.name)} SELECT {cols} FROM ({union}) s")
     done = ledger.done()
     return spark.createDataFrame(
         [(k, lo, hi, done[k]) for k, lo, hi in plan], "slice_no int, lower bigint, upper bigint, n_rows bigint"
