@@ -8,9 +8,12 @@ confirmed links form the groups.
 
 Documents with equal shingle sets are one node of the graph from the start, so
 exact copies cost nothing however many there are.  A bucket is never expanded
-into all of its pairs: its members are first compared with a few leaders, and
-after that only those that are still apart from the bucket's largest component
-are compared with the rest of the bucket.
+into all of its pairs unless it is small.  Its members are first compared with a
+few leaders; then only those that are still apart from the bucket's largest
+component have to be compared with the rest.  In a large bucket, two of those
+either share a shingle that few members have, by which they are joined, or share
+frequent shingles only; what each has in common with the bucket's most typical
+member then bounds the resemblance and rules nearly all such pairs out.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from tidemill.tables import read_table
 BANDS = 24
 ROWS_PER_BAND = 5
 LEADERS = 3
+#: Buckets of up to this many documents are small; a shingle of up to this many documents is rare.
+FEW = 16
 #: Two sets of resemblance 0.8 differ in about 12 of the 120 sketch bits; more than 31 happens once in a million pairs.
 MOST_DIFFERING_BITS = 31
 
@@ -108,11 +113,11 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _likely(a: str, b: str, percent: int):
-    """Sizes and sketch bits allow the resemblance."""
+def _likely(percent: int, common: str = "least(x.n, y.n)"):
+    """``common``, a bound on the shingles that x and y share, and the sketch bits allow the resemblance."""
     return F.expr(
-        f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
-        f" AND bit_count({a}.bits_a ^ {b}.bits_a) + bit_count({a}.bits_b ^ {b}.bits_b) <= {MOST_DIFFERING_BITS}"
+        f"100 * {common} >= {percent} * (x.n + y.n - {common})"
+        f" AND bit_count(x.bits_a ^ y.bits_a) + bit_count(x.bits_b ^ y.bits_b) <= {MOST_DIFFERING_BITS}"
     )
 
 
@@ -133,6 +138,61 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _remaining_pairs(shared: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs across components within each bucket, without those inside the bucket's largest component."""
+    labelled = (
+        shared.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key"))
+    )
+    parts = labelled.groupBy("band", "component").count()
+    largest = (
+        parts.groupBy("band").agg(F.count("*").alias("parts"), F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("top"))
+        .where("parts > 1").select("band", "members", F.col("top.component").alias("top"))
+    )
+    apart = keep(labelled.join(largest, "band"), "apart")
+    across = "x.component != y.component AND (y.component = y.top OR x.set_key < y.set_key)"
+
+    few = apart.where(F.col("members") <= FEW)
+    pairs = _pairs(few.alias("x").join(few.alias("y"), F.expr(f"x.band = y.band AND x.component != x.top AND {across}") & _likely(percent)))
+
+    many = apart.where(F.col("members") > FEW)
+    nodes = many.groupBy("set_key").agg(F.max(F.col("component") != F.col("top")).alias("outside"))
+    held = sets.join(nodes, "set_key").select("set_key", "outside", F.explode("shingles").alias("shingle"))
+    rare = keep(held.join(held.groupBy("shingle").count().where(F.col("count") <= FEW).select("shingle"), "shingle"), "rare-shingles")
+    own = rare.groupBy("set_key").agg(F.collect_list("shingle").alias("rare"))
+    frequent = keep(
+        sets.join(nodes, "set_key").join(own, "set_key", "left")
+        .select("set_key", "shingles", F.when(F.col("rare").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "rare")).alias("frequent")),
+        "frequent-shingles",
+    )
+    # the member with the most frequent shingles is a bucket's most typical one
+    many = many.join(frequent.select("set_key", F.size("frequent").alias("f")), "set_key")
+    typical = many.groupBy("band").agg(F.max(F.struct("f", "set_key", "component")).alias("t"))
+    many = many.join(typical.select("band", F.col("t.set_key").alias("typical"), F.col("t.component").alias("typical_component")), "band")
+    to_typical = many.select("set_key", "typical").where("set_key != typical").distinct()
+    of = lambda name: F.size(F.array_intersect(f"m.{name}", f"t.{name}"))
+    met = (
+        to_typical.join(frequent.alias("m"), "set_key").join(frequent.alias("t"), F.expr("typical = t.set_key"))
+        .select(F.col("m.set_key"), "typical", of("frequent").alias("met"), of("shingles").alias("common"), F.size("t.shingles").alias("of_typical"))
+    )
+    # members linked with the typical one have found its component
+    linked = f"typical_component = top AND 100 * common >= {percent} * (n + of_typical - common)"
+    many = keep(
+        many.join(met, ["set_key", "typical"], "left")
+        .withColumn("met", F.coalesce("met", "f"))
+        .withColumn("component", F.when(F.expr(linked), F.col("top")).otherwise(F.col("component"))),
+        "bounded",
+    )
+    # shared frequent shingles are among those one has in common with the typical member or those the other has beside it
+    bound = "least(x.f, y.f, x.met + y.f - y.met, y.met + x.f - x.met)"
+    by_bound = _pairs(
+        many.where("component != top").alias("x").join(many.alias("y"), F.expr(f"x.band = y.band AND {across}") & _likely(percent, bound))
+    )
+    by_rare = _pairs(rare.where("outside").alias("x").join(rare.alias("y"), F.expr("x.shingle = y.shingle AND x.set_key != y.set_key")))
+    by_typical = to_typical.select(F.least("set_key", "typical").alias("a"), F.greatest("set_key", "typical").alias("b"))
+    return pairs.unionByName(by_bound).unionByName(by_rare).unionByName(by_typical).distinct()
+
+
 def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: doc_id, text_hash, n_shingles, and group_key, equal for rows of one group (null without words)."""
     texts = _texts(docs, id_col, text_col)
@@ -160,30 +220,13 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
         .select("band", "l.*")
     )
     tried = keep(
-        _pairs(shared.alias("x").join(leaders.alias("y"), (F.expr("x.band = y.band AND x.set_key != y.set_key")) & _likely("x", "y", percent))),
+        _pairs(shared.alias("x").join(leaders.alias("y"), (F.expr("x.band = y.band AND x.set_key != y.set_key")) & _likely(percent))),
         "pairs",
     )
     links = keep(_confirm(tried, sets, percent), "links")
     components = connected_components(links)
 
-    # buckets whose members are still in several components: compare those outside the largest with all others
-    labelled = (
-        shared.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
-    )
-    parts = labelled.groupBy("band", "component").count()
-    largest = (
-        parts.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).alias("top"))
-        .where("parts > 1").select("band", F.col("top.component").alias("top"))
-    )
-    apart = keep(labelled.join(largest, "band"), "apart")
-    rest = _pairs(
-        apart.where("component != top").alias("x").join(
-            apart.alias("y"),
-            F.expr("x.band = y.band AND x.component != y.component AND (y.component = y.top OR x.set_key < y.set_key)")
-            & _likely("x", "y", percent),
-        )
-    )
+    rest = _remaining_pairs(shared, sets, components, percent)
     more = keep(_confirm(rest.join(tried, ["a", "b"], "left_anti"), sets, percent), "links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
