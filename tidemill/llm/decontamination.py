@@ -27,11 +27,13 @@ from tidemill.llm.words import blocks, hash_words
 from tidemill.tables import read_table
 
 PASSAGE = 32
-RANK = 48
+RANK = 96
 ITEMS_PER_BLOCK = 2_000
 #: Words found in more than this share of passages carry no weight.
 COMMON = 0.05
-LEAST_COSINE = 0.5
+#: In small tables, words of up to this many passages keep their weight all the same.
+FEW_PASSAGES = 20
+LEAST_COSINE = 0.6
 #: Share of an item's words in the common subsequence: from the first on a passage is a near copy, from the second on a paraphrase.
 NEAR_COPY = 0.8
 PARAPHRASE = 0.6
@@ -135,7 +137,7 @@ def word_weights(numbered: DataFrame, size: int) -> np.ndarray:
         seen[word] = count
     total = max(seen[0], 1)
     weights = np.log((1 + total) / (1 + seen))
-    weights[seen > max(COMMON * total, 1)] = 0
+    weights[seen > max(COMMON * total, FEW_PASSAGES)] = 0
     weights[0] = 0
     return weights
 
@@ -153,7 +155,7 @@ def _embed(owners: np.ndarray, words: np.ndarray, counts: np.ndarray, n: int, we
     return out
 
 
-def latent_space(numbered: DataFrame, items: Items, weights: np.ndarray, rank: int = RANK, passes: int = 2) -> np.ndarray:
+def latent_space(numbered: DataFrame, items: Items, weights: np.ndarray, rank: int = RANK, passes: int = 1) -> np.ndarray:
     """An orthonormal basis (words x rank) of the leading right singular vectors of the passages' TF-IDF matrix.
 
     Each pass multiplies the matrix and its transpose with the current basis, task
