@@ -48,8 +48,13 @@ def approx_amount_quantiles_by_store(spark: SparkSession, tables_dir: str) -> Da
 
 
 def spot_sample(lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the seed makes the draw repeatable."""
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row of a file-based table kept independently with probability ``fraction``.
+
+    A hash of the seed, the row's file and its position there decides, so the same
+    seed and files give the same rows however the files are split into tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return lines.where(draw < int(fraction * (1 << 30)))
 
 
 def sample_spot_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.joins import guarded_broadcast
 from tidemill.tables import read_table
 
 AMOUNT_TYPE = "decimal(18,2)"
@@ -70,8 +69,8 @@ def enrich_with_masters(rollup: DataFrame, stores: DataFrame, goods: DataFrame)
     )
     goods_attrs = goods.select("item_id", F.trim("item_name").alias("item_name"), "category_l1")
     return (
-        rollup.join(guarded_broadcast(store_attrs), "store_id", "left")
-        .join(guarded_broadcast(goods_attrs), "item_id", "left")
+        rollup.join(store_attrs, "store_id", "left")
+        .join(goods_attrs, "item_id", "left")
         .select(*ROLLUP_KEYS, "amount", "store_code", "store_name", "city", "item_name", "category_l1")
     )
 

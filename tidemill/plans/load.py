@@ -213,8 +213,8 @@ def refresh(
             staged_all = area.stage(flagged, "flagged", strays=F.count_if(~F.col("__in")))
             flagged = spark.table(staged_all.table)
             strays = int(staged_all.metrics["strays"] or 0)
-            if strays:
-                set_aside.append(_stray_reason(flagged.where(~F.col("__in")).drop("__in"), target))
+            # without strays this leaves an empty table, so that its readers need not ask whether there is one
+            set_aside.append(_stray_reason(flagged.where(~F.col("__in")).drop("__in"), target))
             new_rows = flagged.where(F.col("__in")).drop("__in")
             report.rows_read = staged_all.rows
             report.rows_set_aside = strays

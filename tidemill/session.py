@@ -13,9 +13,6 @@ import math
 from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
-GB = 1024 * MB
-# Above this much input, stream state is kept in RocksDB on local disk instead of the JVM heap.
-ROCKSDB_FROM_BYTES = 10 * GB
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,14 +24,13 @@ def scale_settings(input_bytes: int, cores: int, target_bytes: int = 256 * MB, b
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.shuffle.partitions": str(min(partitions, 500_000)),
-        "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * MB)),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # a stream keeps the store it started with, so running totals live in RocksDB from the start, not on the JVM heap
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
-    if input_bytes >= ROCKSDB_FROM_BYTES:
-        # running totals of large streams live in RocksDB on local disk, not on the JVM heap
-        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     return settings
 
 
