@@ -5,7 +5,7 @@ the most frequent words; rarer words, and those seen once, are one unknown word.
 a bigram's probability is the sum of a part that follows from its two words
 alone, which fits in two small tables, and a correction that only bigrams of the
 trusted text have.  So scoring is one join of the documents' bigrams with the
-corrections and a sum for each document.
+corrections, by shards of the bigrams, and a sum for each document.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ QUANTILE = 0.995
 HELD_OUT = 5
 #: Up to so many trusted ids are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Bigrams of the model that one more shard is made for, and shards of the smallest model.
+PAIRS_A_SHARD = 1 << 18
+SHARDS = 8
 
 
 @dataclass
@@ -128,47 +131,121 @@ def fit_words(trusted: DataFrame) -> tuple[WordModel, DataFrame]:
         kept.join(F.broadcast(a), "v").join(F.broadcast(b), "w")
         .select("pair", F.log1p((F.col("n") - held) / (F.col("room") * F.col("share"))).alias("correction"))
     )
-    return model, corrections
+    return model, keep(corrections, "corrections")
+
+
+def _shard(pair, shards: int):
+    """The shard of a bigram, for numpy arrays and Spark columns alike: the middle bits of a product, so that neighbours part."""
+    mixed = pair * 73244475
+    if isinstance(mixed, np.ndarray):
+        return (mixed & 0xFFFFFFFF) // 256 % shards
+    return F.floor(mixed.bitwiseAND(0xFFFFFFFF) / 256).cast("long") % shards
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of 32-bit numbers, compressed byte by byte of their places; small numbers take little room."""
+    places = np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return pa.compress(np.ascontiguousarray(places).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, columns: int, length: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, columns * length * 4, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(places.reshape(columns, 4, length).transpose(0, 2, 1)).view("<u4").reshape(columns, length).astype(np.int64)
+
+
+#: ``row`` is a bigram for a correction, a document's row for the document itself and the first row of a run of documents for their packed bigrams.
+MEETING = "shard int, kind int, row long, value double, n long, doc_id long, lang string, packed binary"
+CORRECTION, DOCUMENT, BIGRAMS = range(3)
+
+
+def _add_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard: its corrections come first and stay in memory, then documents pass and packed bigrams become sums for each document."""
+    pairs, values = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for batch in batches:
+        kind = batch.column("kind").to_numpy()
+        row, value, n = (batch.column(name) for name in ("row", "value", "n"))
+        model = np.flatnonzero(kind == CORRECTION)
+        if len(model):
+            pairs.append(row.take(pa.array(model)).to_numpy())
+            values.append(value.take(pa.array(model)).to_numpy())
+        own = batch.filter(pa.array(kind == DOCUMENT))
+        if own.num_rows:
+            yield own.select(["row", "value", "n", "doc_id", "lang"])
+        for i in np.flatnonzero(kind == BIGRAMS):
+            if len(pairs) > 1:
+                pairs, values = [np.concatenate(pairs)], [np.concatenate(values)]
+                order = np.argsort(pairs[0])
+                pairs, values = [pairs[0][order]], [values[0][order]]
+            if not len(pairs[0]):
+                continue
+            steps, owner, times = _unpack(batch.column("packed")[i].as_py(), 3, n[i].as_py())
+            pair = np.cumsum(steps)
+            at = np.minimum(np.searchsorted(pairs[0], pair), len(pairs[0]) - 1)
+            sums = np.bincount(owner, np.where(pairs[0][at] == pair, values[0][at], 0.0) * times)
+            some = np.flatnonzero(sums)
+            none = lambda type_: pa.nulls(len(some), type_)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[i].as_py() + some), pa.array(sums[some]), none(pa.int64()), none(pa.int64()), none(pa.string())],
+                names=["row", "value", "n", "doc_id", "lang"],
+            )
 
 
 def score_words(docs: DataFrame, model: WordModel, corrections: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per document: ``doc_id, lang, n_words, perplexity`` (null without words)."""
-    schema = "row long, pair long, times int, doc_id long, lang string, n_words long, base double"
+    """One row per document: ``doc_id, lang, n_words, perplexity`` (null without words).
+
+    Bigrams and corrections meet in shards, whose number grows with the model.
+    The bigrams of a run of documents travel as one packed row for each shard,
+    which takes a fraction of the room of one row for each bigram.
+    """
+    shards = SHARDS + corrections.count() // PAIRS_A_SHARD
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            for block, own, owner, later in _pairs(batch, model.hashes, model.numbers, 1 << 20):
+            for block, own, owner, later in _pairs(batch, model.hashes, model.numbers, 4 << 20):
                 v, w = own[later - 1], own[later]
                 base = model.single[own]
-                extra = model.backoff[v] + np.where(v == 0, model.after_unknown[w], np.where(w == 0, model.before_unknown[v], 0.0))
-                base[later] += extra
-                both = np.flatnonzero((v > 0) & (w > 0))
-                keys, times = np.unique((owner[later][both] << 32) | (v[both] << 16) | w[both], return_counts=True)
-                here = slice(block.first, block.first + block.rows)
-                count = len(keys)
-                none = lambda kind, n: pa.nulls(n, kind)
+                base[later] += model.backoff[v] + np.where(v == 0, model.after_unknown[w], np.where(w == 0, model.before_unknown[v], 0.0))
+                here, count = slice(block.first, block.first + block.rows), block.rows
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([rows[here], rows[here][keys >> 32]])),
-                        # a document's own row has a key that no bigram has
-                        pa.array(np.concatenate([-1 - rows[here], keys & 0xFFFFFFFF])),
-                        pa.array(np.concatenate([np.zeros(block.rows), times]).astype(np.int32)),
-                        pa.concat_arrays([batch.column("doc_id").slice(block.first, block.rows), none(pa.int64(), count)]),
-                        pa.concat_arrays([batch.column("lang").slice(block.first, block.rows), none(pa.string(), count)]),
-                        pa.concat_arrays([pa.array(np.bincount(owner, minlength=block.rows)), none(pa.int64(), count)]),
-                        pa.concat_arrays([pa.array(np.bincount(owner, base, block.rows)), none(pa.float64(), count)]),
+                        pa.array((rows[here] % shards).astype(np.int32)), pa.array(np.full(count, DOCUMENT, np.int32)), pa.array(rows[here]),
+                        pa.array(np.bincount(owner, base, count)), pa.array(np.bincount(owner, minlength=count)),
+                        batch.column("doc_id").slice(block.first, count), batch.column("lang").slice(block.first, count), pa.nulls(count, pa.binary()),
                     ],
-                    names=["row", "pair", "times", "doc_id", "lang", "n_words", "base"],
+                    names=names,
+                )
+                both = (v > 0) & (w > 0)
+                keys = (v[both] << 16 | w[both]).astype(np.uint64) << np.uint64(32) | owner[later][both].astype(np.uint64)
+                keys, times = np.unique(keys, return_counts=True)
+                pair, member = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                shard = _shard(pair, shards)
+                order = np.argsort(shard, kind="stable")
+                found, starts = np.unique(shard[order], return_index=True)
+                parts = np.split(order, starts[1:]) if len(found) else []
+                packed = [_pack(np.diff(pair[part], prepend=0), member[part], times[part]) for part in parts]
+                count = len(parts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(found.astype(np.int32)), pa.array(np.full(count, BIGRAMS, np.int32)), pa.array(np.full(count, rows[block.first])),
+                        pa.nulls(count, pa.float64()), pa.array([len(part) for part in parts], pa.int64()),
+                        pa.nulls(count, pa.int64()), pa.nulls(count, pa.string()), pa.array(packed, pa.binary()),
+                    ],
+                    names=names,
                 )
 
+    names = [column.split()[0] for column in MEETING.split(", ")]
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
         F.col(lang_col).cast("string").alias("lang"),
     )
-    scored = texts.mapInArrow(run, schema).join(corrections, "pair", "left")
-    value = F.coalesce("base", F.col("times") * F.col("correction"), F.lit(0.0))
-    sums = scored.groupBy("row").agg(F.sum(value).alias("log"), F.max("n_words").alias("n_words"), F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"))
+    known = corrections.select(
+        _shard(F.col("pair"), shards).cast("int").alias("shard"), F.lit(CORRECTION).alias("kind"), F.col("pair").alias("row"), F.col("correction").alias("value")
+    )
+    met = texts.mapInArrow(run, MEETING).unionByName(known, allowMissingColumns=True)
+    met = met.repartitionById(shards, F.col("shard")).sortWithinPartitions("kind")
+    scored = met.mapInArrow(_add_corrections, "row long, value double, n long, doc_id long, lang string")
+    sums = scored.groupBy("row").agg(F.sum("value").alias("log"), F.max("n").alias("n_words"), F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"))
     return sums.select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-F.col("log") / F.col("n_words"))).alias("perplexity"))
 
 
