@@ -31,7 +31,7 @@ HELD_OUT = 5
 #: Up to so many trusted ids are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: Bigrams of the model that one more shard is made for, and shards of the smallest model.
-PAIRS_A_SHARD = 1 << 18
+PAIRS_A_SHARD = 1 << 20
 SHARDS = 8
 
 
@@ -240,7 +240,7 @@ def score_words(docs: DataFrame, model: WordModel, corrections: DataFrame, id_co
         F.col(lang_col).cast("string").alias("lang"),
     )
     known = corrections.select(
-        _shard(F.col("pair"), shards).cast("int").alias("shard"), F.lit(CORRECTION).alias("kind"), F.col("pair").alias("row"), F.col("correction").alias("value")
+        _shard(F.col("pair"), shards).cast("int").alias("shard"), F.lit(CORRECTION).alias("kind"), F.col("pair").alias("row"), F.col("correction").cast("float").cast("double").alias("value")  # half the digits, which compress to half the room
     )
     met = texts.mapInArrow(run, MEETING).unionByName(known, allowMissingColumns=True)
     met = met.repartitionById(shards, F.col("shard")).sortWithinPartitions("kind")
