@@ -4,10 +4,10 @@ The key range is cut once into slices of about equal row counts and the
 plan is written to a ledger table.  Each slice is then appended to the target
 by its own job, which Spark commits as a whole, and recorded in the ledger.
 A stopped copy is started again with the same ledger and copies only the
-slices the ledger lacks.  A slice whose job committed just before a stop, but
-which was never recorded, is recognised by rows already present in its key
-range (the target started empty and slices do not overlap) and is recorded
-rather than copied again, so no row is lost or written twice.
+slices the ledger lacks.  The target started empty and slices do not overlap,
+so rows in the key range of an unrecorded slice come from a copy of it that was
+stopped.  If all its rows are there, it is recorded; if only some are, they are
+taken out and the slice is copied again.  So no row is lost or written twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.slicing import balanced_bounds
-from tidemill.targets.catalog import CatalogTarget
+from tidemill.targets.catalog import CatalogTarget, StageArea
 
 LEDGER_SCHEMA = "slice_no int, lower bigint, upper bigint, rows bigint, state string, at timestamp_ntz"
 
@@ -57,9 +57,6 @@ class SliceLedger:
         got = self.entries().where(F.col("state") == "committed").groupBy("slice_no").agg(F.first("rows")).collect()
         return {r[0]: r[1] for r in got}
 
-    def slice_table(self, k: int) -> str:
-        return f"{self.database}.slice_{k:05d}"
-
 
 def sliced_copy(
     spark: SparkSession,
@@ -89,9 +86,15 @@ def sliced_copy(
         in_slice = _slice_filter(key, k, n, lo, hi)
         # the min/max statistics of the target's files let this count skip most of them
         present = target.read().where(in_slice).count()
-        if present:
+        if present and present == source.where(in_slice).count():
             ledger.record([(k, lo, hi, present, "committed", dt.datetime.now())])
             continue
+        if present:
+            area = StageArea(spark, "unfinished_slice")
+            try:
+                target.overwrite_from(area.stage(target.read().where(~F.coalesce(in_slice, F.lit(False))), "others"))
+            finally:
+                area.close()
         if max_slices is not None and copied >= max_slices:
             return None
         written = target.append(source.where(in_slice))

@@ -7,7 +7,7 @@ partition) with a source, in this order:
 1. the source is read and staged in full, counting its rows and any rows
    outside the scope in the same pass;
 2. rows outside the scope fail the run (or are set aside on request);
-3. the scope is replaced from the stage in one statement;
+3. the scope's new files are written beside the old ones and exchanged for them;
 4. the scope is counted and the stage dropped.
 
 A source that fails to parse or run stops the run at step 1, before the
@@ -122,21 +122,20 @@ def write_table(spark: SparkSession, df: DataFrame, target: CatalogTarget, mode:
 def atomic_append(spark: SparkSession, source: DataFrame | str, target: CatalogTarget, fill: dict | None = None) -> LoadReport:
     """Append so that all rows become visible together or none do.
 
-    The rows are written in parallel to a stage whose count is checked
-    against the count observed while reading the source; only then are they
-    appended in one job commit.  A retried task neither loses nor repeats
-    rows, because Spark commits each task's files exactly once.
+    The rows are written in parallel to a stage, which is read back and counted
+    against the rows observed while reading the source; only then are they
+    published (see ``CatalogTarget.insert_from``).  A retried task neither loses
+    nor repeats rows, because Spark commits each task's files exactly once.
     """
     area = StageArea(spark, "atomic")
     try:
         df = target.align(source_frame(spark, source), fill)
-        obs = Observation("source_rows")
-        staged = area.stage(df.observe(obs, F.count(F.lit(1)).alias("n")), "rows")
-        seen = int(obs.get.get("n", 0) or 0)
-        if seen != staged.rows:
-            raise RuntimeError(f"staged {staged.rows} rows but read {seen}")
+        staged = area.stage(df, "rows")
+        written = spark.table(staged.table).count()
+        if written != staged.rows:
+            raise RuntimeError(f"staged {written} rows but read {staged.rows}")
         target.insert_from(staged)
-        return LoadReport("success", target.name, rows_read=seen, rows_written=staged.rows,
+        return LoadReport("success", target.name, rows_read=staged.rows, rows_written=written,
                           rows_in_target=target.count())
     except Exception as exc:
         raise LoadError(LoadReport("error", target.name, error_message=str(exc))) from exc

@@ -2,12 +2,15 @@
 
 A target is a table of the session catalog (the Hive metastore on a cluster),
 usually partitioned by a ``part`` column that names a business day
-(``yyyyMMdd``).  Clearing a scope and loading it happen in one statement:
-``INSERT OVERWRITE ... PARTITION`` replaces exactly one partition even when
-the new rows are empty, and a full overwrite replaces every partition while
-keeping the table definition.  Rows always come from a staged table, so the
-statement never reads the table it replaces and a failing source never
-reaches the target.
+(``yyyyMMdd``).  New rows are written in full to a folder of their own inside
+the table's folder; then the partitions they replace are pointed at the new
+files, which is one catalog change for each partition.  A write that fails
+leaves the target as it was, and when a later one of several changes fails, the
+earlier ones are taken back.  A table without partitions is rebuilt under
+another name and the names are exchanged.
+
+Files that a load replaced stay on disk, so queries that still read them can
+finish.  They go when the table is dropped.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ import contextlib
 import re
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import quote as quote_path, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,10 @@ from pyspark.sql import functions as F
 from tidemill.workspace import scratch_database
 
 
+#: The folder name that Spark and Hive give the partition of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 class TableExistsError(RuntimeError):
     """A write with mode ``error`` found its table already there."""
 
@@ -176,26 +185,104 @@ class CatalogTarget:
         return int(obs.get.get("rows", 0) or 0)
 
     def overwrite_from(self, staged: Staged, partition: str | None = None) -> None:
-        """Replace the whole table, or one partition, with the staged rows in one statement."""
-        cols = [c for c in self.columns() if partition is None or c != self.partition_column]
-        select = ", ".join(quote(c) for c in cols)
-        if partition is not None:
-            spec = f"PARTITION ({quote(self.partition_column)} = {sql_string(partition)})"
-            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)} {spec} SELECT {select} FROM {quote(staged.table)}")
+        """Replace the whole table, or one partition, with the staged rows."""
+        rows = self.spark.table(staged.table)
+        if not self.is_partitioned():
+            self._exchange(lambda name: self._write_like(name, rows))
             return
-        with static_overwrite(self.spark):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)} SELECT {select} FROM {quote(staged.table)}")
+        folder, new = self._write_apart(rows)
+        gone = [] if partition is not None else [p for p in self._partitions(self.name) if p not in new]
+        self._point_at(folder, [partition] if partition is not None else new + gone)
 
     def overwrite_named_partitions_from(self, staged_table: str) -> None:
-        """Replace exactly the partitions the staged rows name, in one statement."""
-        select = ", ".join(quote(c) for c in self.columns())
-        with dynamic_overwrite(self.spark):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {quote(self.name)} SELECT {select} FROM {quote(staged_table)}")
+        """Replace exactly the partitions the staged rows name."""
+        self._point_at(*self._write_apart(self.spark.table(staged_table)))
 
     def insert_from(self, staged: Staged) -> None:
-        """Append the staged rows in one job commit."""
-        select = ", ".join(quote(c) for c in self.columns())
-        self.spark.sql(f"INSERT INTO TABLE {quote(self.name)} SELECT {select} FROM {quote(staged.table)}")
+        """Append the staged rows.
+
+        Partitions that get rows are written anew with their old rows and then
+        exchanged, so a failure leaves none of the new rows behind.  A table
+        without partitions gets the rows in one job commit.
+        """
+        rows = self.spark.table(staged.table).select(*self.columns())
+        if not self.is_partitioned():
+            rows.write.insertInto(self.name)
+            return
+        touched = rows.select(F.col(self.partition_column).alias("_touched")).distinct()
+        old = self.read().join(touched, F.col(self.partition_column).eqNullSafe(F.col("_touched")), "left_semi")
+        self._point_at(*self._write_apart(old.unionByName(rows)))
+
+    # ------------------------------------------------------------ publishing
+    def _partitions(self, table: str) -> list[str | None]:
+        """Partition values of a table; None is the partition of rows without a value."""
+        values = [unquote(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
+        return [None if v in (NO_VALUE, "null") else v for v in values]
+
+    def _spec(self, value: str | None) -> str:
+        return f"PARTITION ({quote(self.partition_column)} = {'NULL' if value is None else sql_string(value)})"
+
+    def _location(self, spec: str = "") -> str:
+        described = self.spark.sql(f"DESCRIBE FORMATTED {quote(self.name)} {spec}").where("col_name = 'Location'")
+        return described.first()["data_type"]
+
+    def _write_like(self, name: str, rows: DataFrame, location: str | None = None) -> None:
+        """A new table with this one's definition and the given rows, a few files for each partition."""
+        place = f" LOCATION {sql_string(location)}" if location else ""
+        self.spark.sql(f"CREATE TABLE {quote(name)} LIKE {quote(self.name)}{place}")
+        keys = [self.partition_column] if self.is_partitioned() else []
+        with dynamic_overwrite(self.spark):
+            rows.select(*self.columns()).hint("rebalance", *keys).write.insertInto(name)
+
+    def _write_apart(self, rows: DataFrame) -> tuple[str, list[str | None]]:
+        """Write rows to a new folder of the table; returns it with the partitions found there."""
+        run = uuid.uuid4().hex[:12]
+        folder, name = f"{self._location()}/_loads/{run}", f"{self.name}__load_{run}"
+        try:
+            self._write_like(name, rows, folder)
+            return folder, self._partitions(name)
+        finally:
+            # a table with a location of its own leaves its files when it is dropped
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+
+    def _point_at(self, folder: str, values: list[str | None]) -> None:
+        """Point partitions at their files below ``folder``; one without files there becomes empty."""
+        there = set(self._partitions(self.name))
+        before = {v: self._location(self._spec(v)) for v in values if v in there} if len(values) > 1 else {}
+        changed = []
+        try:
+            for v in values:
+                place = sql_string(f"{folder}/{self.partition_column}={NO_VALUE if v is None else quote_path(v)}")
+                if v in there:
+                    self._alter(f"{self._spec(v)} SET LOCATION {place}")
+                else:
+                    self._alter(f"ADD {self._spec(v)} LOCATION {place}")
+                changed.append(v)
+        except Exception:
+            for v in changed:
+                self._alter(f"{self._spec(v)} SET LOCATION {sql_string(before[v])}" if v in there else f"DROP {self._spec(v)}")
+            raise
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {quote(self.name)} {change}")
+
+    def _exchange(self, build: Callable[[str], None]) -> None:
+        """Build a table under a new name and give it this one's name; the former table is dropped last."""
+        run = uuid.uuid4().hex[:12]
+        new, old = f"{self.name}__new_{run}", f"{self.name}__old_{run}"
+        rename = lambda a, b: self.spark.sql(f"ALTER TABLE {quote(a)} RENAME TO {quote(b)}")
+        try:
+            build(new)
+            rename(self.name, old)
+            try:
+                rename(new, self.name)
+            except Exception:
+                rename(old, self.name)
+                raise
+        except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote(new)}")
+            raise
+        self.spark.sql(f"DROP TABLE {quote(old)}")
 
     def truncate(self, partition: str | None = None) -> None:
         """Remove all rows, or all rows of one partition, keeping the table definition."""
@@ -211,8 +298,18 @@ class CatalogTarget:
             )
 
     def replace(self, df: DataFrame) -> None:
-        """Drop the table and recreate it from the rows and their schema."""
-        writer = df.write.format("parquet").mode("overwrite")
-        if self.partition_column in df.columns:
-            writer = writer.partitionBy(self.partition_column)
-        writer.saveAsTable(self.name)
+        """Drop the table, if there is one, and recreate it from the rows and their schema."""
+        keys = [self.partition_column] if self.partition_column in df.columns else []
+
+        def build(name: str) -> None:
+            writer = df.hint("rebalance", *keys).write.format("parquet")
+            (writer.partitionBy(*keys) if keys else writer).saveAsTable(name)
+
+        if not self.exists():
+            build(self.name)
+            return
+        self._exchange(build)
+        if keys:
+            # partitions are found again below the folder's new name
+            folder = self._location()
+            self._point_at(folder, self._partitions(self.name))
