@@ -4,8 +4,8 @@
 
 Without ``-partition`` the whole table is replaced.  With it, the day the
 value names is reloaded inside its partition (the partition's other dates
-and undated rows stay), or, in the by-name variant, the whole partition is
-replaced.  The source rows are staged before the target is touched.  The job
+and undated rows stay).  With ``-target_db`` the table is on the Doris endpoint
+of that name, and the whole partition is replaced.  The source rows are staged before the target is touched.  The job
 prints ``success <rows in scope>`` or ``error <message>`` and exits non-zero
 on any failure.
 """
@@ -16,11 +16,17 @@ import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.load import LoadError, Scope, load_stamp, refresh
 from tidemill.sources.endpoints import Endpoint, lookup_endpoint
 from tidemill.targets.catalog import CatalogTarget
+from tidemill.targets.doris import DorisTarget
+
+#: Names the catalog table with the connection entries that ``-target_db`` picks from.
+ENDPOINTS_SETTING = "spark.tidemill.endpoints"
 
 IMPORT_REPORT_SCHEMA = "status string, target string, partition_value string, rows_in_scope bigint"
 BY_NAME_REPORT_SCHEMA = (
@@ -100,7 +106,7 @@ def import_by_name(
     spark: SparkSession,
     argv: list[str],
     endpoints: DataFrame,
-    target_for: Callable[[Endpoint, str], CatalogTarget],
+    target_for: Callable[[Endpoint, str], CatalogTarget | DorisTarget],
     batch: str = "import",
 ) -> ImportOutcome:
     """Look the target connection up by name, then replace a whole partition (or the table).
@@ -116,15 +122,25 @@ def import_by_name(
         if ep.kind != "doris":
             raise ValueError(f"endpoint {args.target_db} is not a doris endpoint")
         scope = Scope.whole_partition(args.partition) if args.partition is not None else Scope.table()
-        report = refresh(spark, args.source, target_for(ep, args.target), scope, fill=load_stamp(batch))
-        return ImportOutcome("success", args.target, scope.partition, report.rows_in_scope, args.target_db)
-    except (LoadError, ValueError, KeyError) as exc:
+        target = target_for(ep, args.target)
+        if isinstance(target, DorisTarget):
+            loaded = target.reload(spark.sql(args.source), f"p{scope.partition}" if scope.partition else None)
+        else:
+            loaded = refresh(spark, args.source, target, scope, fill=load_stamp(batch)).rows_in_scope
+        return ImportOutcome("success", args.target, scope.partition, loaded, args.target_db)
+    except (LoadError, ValueError, KeyError, PySparkException, Py4JJavaError) as exc:
         return ImportOutcome("error", args.target, args.partition, None, args.target_db, error_message=str(exc))
 
 
 def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("tidemill-import").enableHiveSupport().getOrCreate()
-    outcome = import_day(spark, list(sys.argv[1:] if argv is None else argv))
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if "-target_db" not in argv:
+        outcome = import_day(spark, argv)
+    elif not (table := spark.conf.get(ENDPOINTS_SETTING, None)):
+        outcome = ImportOutcome("error", None, None, None, error_message=f"-target_db needs the setting {ENDPOINTS_SETTING}")
+    else:
+        outcome = import_by_name(spark, argv, spark.table(table), lambda ep, name: DorisTarget(spark, ep, name))
     print(outcome.line())
     return outcome.exit_code()
 

@@ -54,9 +54,7 @@ def merge_into(
             target.overwrite_from(staged)
             return staged.rows
         incoming = changes.withColumn(BUCKET_COLUMN, key_bucket(F.col(key), buckets))
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        # a semi-join on the partition column lets Spark prune the untouched buckets at scan time
-        current = target.read().join(touched, BUCKET_COLUMN, "left_semi")
+        current = target.in_partitions(target.touched_by(incoming))
         merged = merge_versions(current, target.align(incoming), key, version)
         staged = area.stage(target.align(merged), "merged")
         target.overwrite_named_partitions_from(staged.table)

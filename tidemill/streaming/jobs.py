@@ -76,29 +76,26 @@ def rollup_table(spark: SparkSession, name: str) -> CatalogTarget:
     return CatalogTarget(spark, name)
 
 
-def _dynamic_overwrite(spark: SparkSession, target: CatalogTarget, staged_table: str) -> None:
-    target.overwrite_named_partitions_from(staged_table)
-
-def _touched_partitions(target: DataFrame, updated: DataFrame) -> DataFrame:
-    parts = updated.select("part").distinct()
-    return target.join(parts, target["part"].eqNullSafe(parts["part"]), "left_semi")
-
-
-def upsert_rollup(spark: SparkSession, rollup: CatalogTarget, updated: DataFrame) -> DataFrame:
-    """Write updated running totals into their day partitions; returns the touched days' partitions."""
-    current = _touched_partitions(rollup.read(), updated)
-    cond = None
-    for k in ROLLUP_KEYS:
-        eq = current[k].eqNullSafe(updated[k])
-        cond = eq if cond is None else cond & eq
-    kept = current.join(updated, cond, "left_anti")
+def upsert_rollup(spark: SparkSession, rollup: CatalogTarget, updated: DataFrame) -> list[str | None]:
+    """Write updated running totals into their day partitions; returns the touched partitions, one value for each day."""
     area = StageArea(spark, "rollup_batch")
     try:
+        # a batch is computed once, here
+        updated = spark.table(area.stage(updated, "totals").table)
+        parts = rollup.touched_by(updated)
+        if not parts:
+            return parts
+        current = rollup.in_partitions(parts)
+        cond = None
+        for k in ROLLUP_KEYS:
+            eq = current[k].eqNullSafe(updated[k])
+            cond = eq if cond is None else cond & eq
+        kept = current.join(updated, cond, "left_anti")
         staged = area.stage(rollup.align(kept.unionByName(updated.select(*kept.columns))), "days")
-        _dynamic_overwrite(spark, rollup, staged.table)
+        rollup.overwrite_named_partitions_from(staged.table)
+        return parts
     finally:
         area.close()
-    return updated.select("part").distinct()
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
@@ -117,10 +114,8 @@ def rollup_stream(
     rollup = rollup_table(spark, rollup_name)
 
     def each_batch(updated: DataFrame, batch_id: int) -> None:
-        if updated.isEmpty():
-            return
         parts = upsert_rollup(spark, rollup, updated)
-        if publish is not None:
+        if parts and publish is not None:
             publish(parts)
 
     writer = (
@@ -138,13 +133,12 @@ def publish_days(spark: SparkSession, rollup: CatalogTarget, target: CatalogTarg
     Totals of undated rows stay in the rollup table (set aside) and load nowhere.
     """
 
-    def publish(parts: DataFrame) -> None:
-        dated = parts.where(F.col("part").isNotNull())
-        rows = rollup.read().join(dated, "part", "left_semi").drop("n_rows")
+    def publish(parts: list[str | None]) -> None:
+        rows = rollup.in_partitions([part for part in parts if part is not None]).drop("n_rows")
         area = StageArea(spark, "publish_days")
         try:
             staged = area.stage(target.align(rows, fill), "days")
-            _dynamic_overwrite(spark, target, staged.table)
+            target.overwrite_named_partitions_from(staged.table)
         finally:
             area.close()
 

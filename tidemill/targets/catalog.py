@@ -137,6 +137,16 @@ class CatalogTarget:
         df = self.read()
         return df if partition is None else df.where(F.col(self.partition_column) == F.lit(partition))
 
+    def touched_by(self, rows: DataFrame) -> list:
+        """Partition values that rows name: one for each day or bucket."""
+        return [r[0] for r in rows.select(self.partition_column).distinct().collect()]
+
+    def in_partitions(self, values: list) -> DataFrame:
+        """The rows of some partitions; the scan skips all others."""
+        part = F.col(self.partition_column)
+        named = part.isin([v for v in values if v is not None])
+        return self.read().where(named | part.isNull() if None in values else named)
+
     def count(self, partition: str | None = None) -> int:
         return self.scope(partition).count()
 
@@ -209,8 +219,7 @@ class CatalogTarget:
         if not self.is_partitioned():
             rows.write.insertInto(self.name)
             return
-        touched = rows.select(F.col(self.partition_column).alias("_touched")).distinct()
-        old = self.read().join(touched, F.col(self.partition_column).eqNullSafe(F.col("_touched")), "left_semi")
+        old = self.in_partitions(self.touched_by(rows))
         self._point_at(*self._write_apart(old.unionByName(rows)))
 
     # ------------------------------------------------------------ publishing
@@ -276,14 +285,24 @@ class CatalogTarget:
             rename(self.name, old)
             try:
                 rename(new, self.name)
+                self._settle()
             except Exception:
+                if self.exists():
+                    rename(self.name, new)
                 rename(old, self.name)
                 raise
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {quote(new)}")
             raise
+        # dropping a table deletes its partitions' folders, which must not be those of the new table
+        CatalogTarget(self.spark, old, self.partition_column)._settle()
         self.spark.sql(f"DROP TABLE {quote(old)}")
 
+    def _settle(self) -> None:
+        """Look for the partitions of a renamed table below its present folder; not every catalog does so by itself."""
+        if self.is_partitioned():
+            self._point_at(self._location(), self._partitions(self.name))
+
     def truncate(self, partition: str | None = None) -> None:
         """Remove all rows, or all rows of one partition, keeping the table definition."""
         if partition is None:
@@ -305,11 +324,7 @@ class CatalogTarget:
             writer = df.hint("rebalance", *keys).write.format("parquet")
             (writer.partitionBy(*keys) if keys else writer).saveAsTable(name)
 
-        if not self.exists():
+        if self.exists():
+            self._exchange(build)
+        else:
             build(self.name)
-            return
-        self._exchange(build)
-        if keys:
-            # partitions are found again below the folder's new name
-            folder = self._location()
-            self._point_at(folder, self._partitions(self.name))
