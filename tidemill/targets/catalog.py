@@ -20,6 +20,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote as quote_path, unquote
 
@@ -257,20 +258,22 @@ class CatalogTarget:
     def _point_at(self, folder: str, values: list[str | None]) -> None:
         """Point partitions at their files below ``folder``; one without files there becomes empty."""
         there = set(self._partitions(self.name))
-        before = {v: self._location(self._spec(v)) for v in values if v in there} if len(values) > 1 else {}
         changed = []
-        try:
-            for v in values:
-                place = sql_string(f"{folder}/{self.partition_column}={NO_VALUE if v is None else quote_path(v)}")
-                if v in there:
-                    self._alter(f"{self._spec(v)} SET LOCATION {place}")
-                else:
-                    self._alter(f"ADD {self._spec(v)} LOCATION {place}")
-                changed.append(v)
-        except Exception:
+
+        def point(v: str | None) -> None:
+            place = sql_string(f"{folder}/{self.partition_column}={NO_VALUE if v is None else quote_path(v)}")
+            self._alter(f"{self._spec(v)} SET LOCATION {place}" if v in there else f"ADD {self._spec(v)} LOCATION {place}")
+            changed.append(v)
+
+        # catalog calls wait for the catalog, so several run at once
+        with ThreadPoolExecutor(16) as pool:
+            known = [v for v in values if v in there] if len(values) > 1 else []
+            before = dict(zip(known, pool.map(lambda v: self._location(self._spec(v)), known)))
+            failures = [f.exception() for f in [pool.submit(point, v) for v in values] if f.exception()]
+        if failures:
             for v in changed:
                 self._alter(f"{self._spec(v)} SET LOCATION {sql_string(before[v])}" if v in there else f"DROP {self._spec(v)}")
-            raise
+            raise failures[0]
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {quote(self.name)} {change}")
