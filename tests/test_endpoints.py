@@ -52,6 +52,7 @@ def test_jdbc_options_batch_and_fetch_sizes():
     assert w["batchsize"] == "10000" and w["driver"] == "org.postgresql.Driver"
     r = jdbc_options(ep("mysql"))
     assert r["fetchsize"] == "10000" and "useCursorFetch=true" in r["url"] and "rewriteBatchedStatements=true" in r["url"]
+    assert jdbc_options(ep("mysql", batch_rows=500))["fetchsize"] == "500" and jdbc_options(ep("mysql", batch_rows=0), True)["batchsize"] == "10000"
     assert jdbc_options(ep("oracle"))["driver"] == "oracle.jdbc.OracleDriver"
     assert jdbc_options(ep("mssql"))["driver"] == "com.microsoft.sqlserver.jdbc.SQLServerDriver"
 

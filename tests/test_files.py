@@ -3,9 +3,11 @@
 import datetime as dt
 import decimal
 import os
+import sqlite3
 import tempfile
+from contextlib import closing
 
-from tidemill.sources.sqlite import read_sqlite, write_sqlite
+from tidemill.sources.sqlite import query_sqlite, read_sqlite, write_sqlite
 from tidemill.targets.folders import write_day_folders
 
 SCHEMA = "id bigint, txt string, amt decimal(18,2), ts timestamp_ntz, d date, ok boolean"
@@ -27,6 +29,23 @@ def test_sqlite_round_trip(spark):
     want = df.unionByName(spark.createDataFrame(ROWS[:1], SCHEMA))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert back.rdd.getNumPartitions() >= 4
+    write_sqlite(spark.createDataFrame(ROWS[:2], SCHEMA), folder, "t", mode="overwrite")
+    assert sorted(r.id for r in read_sqlite(spark, folder, "t").collect()) == [1, 2]
+
+
+def test_query_on_an_ordinary_sqlite_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sqlite file-"), "shop 1.db")
+    with closing(sqlite3.connect(path)) as con:
+        con.execute('CREATE TABLE sales (id INTEGER, "unit price" REAL, note, raw BLOB)')
+        con.executemany("INSERT INTO sales VALUES (?, ?, ?, ?)", [(i if i else None, i / 2, i if i % 2 else "x", b"\x00") for i in range(100)])
+        con.commit()
+    query = 'SELECT id, "unit price", note, raw, NULL AS blank FROM sales WHERE "unit price" < 40'
+    whole = query_sqlite(spark, path, query)
+    assert whole.dtypes == [("id", "bigint"), ("unit price", "double"), ("note", "string"), ("raw", "binary"), ("blank", "string")]
+    sliced = query_sqlite(spark, path, query, slice_column="id", slices=6)
+    assert whole.rdd.getNumPartitions() == 1 and sliced.rdd.getNumPartitions() == 6
+    assert whole.count() == 80 and whole.exceptAll(sliced).count() == 0 and sliced.count() == 80
+    assert query_sqlite(spark, path, "SELECT id FROM sales WHERE id < 0", "id int", "id").count() == 0
 
 
 def test_day_folders(spark):
