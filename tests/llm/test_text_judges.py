@@ -27,6 +27,14 @@ def test_leaks_are_found_and_reworded_ones_too(spark):
     assert drop_leaks(docs, benchmark.limit(0)).count() == 5 and benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leak_that_many_documents_share(spark):
+    item = sentence(1, 40)
+    rows = [(i, f"{sentence(i + 100, 50)} {item if i % 3 == 0 else ''} {sentence(i + 1000, 50)}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, sentence(9, 25))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(i, 7) for i in range(0, 300, 3)}
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2, 4])) == 3
     assert common_subsequence(np.array([1]), np.array([], dtype=int)) == 0

@@ -29,10 +29,6 @@ from tidemill.tables import read_table
 PASSAGE = 32
 RANK = 96
 ITEMS_PER_BLOCK = 2_000
-#: Words found in more than this share of passages carry no weight.
-COMMON = 0.05
-#: In small tables, words of up to this many passages keep their weight all the same.
-FEW_PASSAGES = 20
 LEAST_COSINE = 0.6
 #: Share of an item's words in the common subsequence: from the first on a passage is a near copy, from the second on a paraphrase.
 NEAR_COPY = 0.8
@@ -120,7 +116,7 @@ def _passages(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def word_weights(numbered: DataFrame, size: int) -> np.ndarray:
-    """Inverse document frequency of each benchmark word over all passages; 0 for common words."""
+    """Smooth inverse document frequency of each benchmark word over all passages, at least 1: a leak in every document makes its own words common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size, dtype=np.int64)
@@ -136,8 +132,7 @@ def word_weights(numbered: DataFrame, size: int) -> np.ndarray:
     for word, count in rows:
         seen[word] = count
     total = max(seen[0], 1)
-    weights = np.log((1 + total) / (1 + seen))
-    weights[seen > max(COMMON * total, FEW_PASSAGES)] = 0
+    weights = np.log((1 + total) / (1 + seen)) + 1
     weights[0] = 0
     return weights
 
