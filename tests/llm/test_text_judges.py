@@ -10,7 +10,7 @@ from tidemill.llm.decontamination import benchmark_leaks, common_subsequence, dr
 from tidemill.llm.licences import licence_matches
 from tidemill.llm.line_labels import LineModel, assess_lines, best_labels, Lines, line_model
 from tidemill.llm.perplexity import judge_perplexity
-from tidemill.llm.site_trees import extract_main_text
+from tidemill.llm.site_trees import extract_main_text, text_nodes
 from tidemill.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -116,3 +116,12 @@ def test_main_text(spark):
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Head & {i} One bold line {i} next line" for i in range(12))
     assert found[50] == "alone" and found[51] == "" and found[52] == "" and found[53] == "a < b <"
+
+
+def test_names_do_not_remove_the_article():
+    text = lambda source: " ".join("".join(piece for _, piece in text_nodes(source)).split())
+    assert text("<body class='has-sidebar'><div class='sidebar'>links</div><p>Story</body>") == "Story"
+    assert text("<body><article class='post no-comments'><p>Story</article>") == "Story"
+    assert text("<div class='with-sidebar'><div><main id='menu'>Story</main></div><div class='sidebar'><article>teaser</article></div></div>") == "Story"
+    assert text("<div class='no-sidebar'><article>Story</article><div class='comments'><article>reply</article></div></div>") == "Story"
+    assert text("<div class='related'><article>teaser</article></div><article>Story</article>") == "Story"

@@ -31,12 +31,14 @@ LEAST_PAGES = 10
 RAW = "script|style|noscript|template|textarea|iframe|svg|object|select|title"
 #: Elements that are no part of an article.
 APART = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head", "fieldset"}
-#: Words in class names and ids that mark such elements too.
+#: Words in class names and ids that mark such elements too, unless they hold the page's article.
 APART_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
     "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
     "share", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Elements that names never set apart.
+WHOLE = {"html", "body", "main", "article"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
     "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
@@ -52,24 +54,33 @@ _TAG = re.compile(
 _NAME = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
-def text_nodes(source: str) -> Iterator[tuple[str, str]]:
-    """Pieces of text in page order with the path of their element; a piece ``" "`` stands for a block's edge."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, apart from the article
+def text_nodes(source: str) -> list[tuple[str, str]]:
+    """Pieces of text in page order with the path of their element; a piece ``" "`` stands for a block's edge.
+
+    An element that its name sets apart is kept when it holds ``main``, or the
+    first article of a page that has neither ``main`` nor an article elsewhere.
+    """
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, apart from the article, elements around that names set apart
+    pieces: list[tuple[str, str, tuple[int, ...]]] = []
+    named = 0
+    holders: set[int] = set()  # named elements around main
+    around_article: tuple[int, ...] | None = None  # the fewest names: none once an article stands free
+    has_main = False
     at = 0
 
-    def place() -> tuple[str, bool]:
-        return (stack[-1][1], stack[-1][2]) if stack else ("", False)
+    def place() -> tuple[str, bool, tuple[int, ...]]:
+        return stack[-1][1:] if stack else ("", False, ())
 
     for tag in _TAG.finditer(source):
-        path, apart = place()
+        path, apart, names_around = place()
         if tag.start() > at and not apart:
-            yield path, html.unescape(source[at : tag.start()])
+            pieces.append((path, html.unescape(source[at : tag.start()]), names_around))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         if name not in INLINE:
-            yield path, " "
+            pieces.append((path, " ", ()))
         if tag[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
@@ -88,19 +99,30 @@ def text_nodes(source: str) -> Iterator[tuple[str, str]]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-        path, apart = place()
+        path, apart, names_around = place()
         if name in INLINE:
-            stack.append((name, path, apart))
+            stack.append((name, path, apart, names_around))
             continue
         names = " ".join(value.strip("\"'") for _, value in _NAME.findall(tag[4] or "")).lower()
-        apart = apart or name in APART or bool(APART_NAMES & set(re.split(r"[^a-z]+", names)))
+        apart = apart or name in APART
+        if name == "main" and not apart:
+            has_main = True
+            holders.update(names_around)
+        elif name == "article" and not apart and (around_article is None or not names_around):
+            around_article = names_around
+        elif name not in WHOLE and APART_NAMES & set(re.split(r"[^a-z]+", names)):
+            named += 1
+            names_around = (*names_around, named)
         # the site's header stands outside the article; an article's own header has its title
-        apart = apart or (name == "header" and not any(t in ("article", "main") for t, _, _ in stack))
+        apart = apart or (name == "header" and not any(t in ("article", "main") for t, *_ in stack))
         style = re.sub(r"\d+", "", names)
-        stack.append((name, f"{path}/{name}[{style}]" if style else f"{path}/{name}", apart))
-    path, apart = place()
+        stack.append((name, f"{path}/{name}[{style}]" if style else f"{path}/{name}", apart, names_around))
+    path, apart, names_around = place()
     if at < len(source) and not apart:
-        yield path, html.unescape(source[at:])
+        pieces.append((path, html.unescape(source[at:]), names_around))
+    if not has_main:
+        holders.update(around_article or ())
+    return [(path, piece) for path, piece, names_around in pieces if holders.issuperset(names_around)]
 
 
 def _branches(path: str) -> Iterator[str]:
