@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tests.llm.rows import SCHEMA, odd_rows, sentence
+from tests.llm.rows import SCHEMA, odd_rows
 from pyspark.sql import functions as F
 from tidemill.llm.line_windows import drop_repeated_lines
 from tidemill.llm.mixing import mix_sources, mixed_documents
@@ -52,3 +52,9 @@ def test_later_passages_go_and_overlaps_merge(spark):
         None: ("own 4\nb\nc\nd", []), 1: ("a\nown 1", [1, 2, 3]) if found[1][1] == [1, 2, 3] else ("own 1", [0, 1, 2, 3]), 2: ("own 2\nown 3", [1, 2, 3, 4]),
         3: ("a\nb\nx", []), 4: (None, []), 5: ("", []), 6: ("\n\n\n\n", []),
     }
+
+
+def test_blank_lines_make_no_repetition(spark):
+    rows = [(1, "X\n\nA\n\n"), (2, "p\n\n\nB\n\n\nq"), (3, "a\n\nb\nc\nown"), (4, "a\nb\n\n\nc\nother")]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict(rows), 4: "other"}

@@ -21,20 +21,20 @@ def repeated_line_positions(docs: DataFrame, window: int = WINDOW_LINES, id_col:
     """Positions of lines to remove: ``doc_id, text_hash, removed`` (sorted, distinct), for affected rows only.
 
     Lines are compared after trimming and with runs of white space as one space.
-    A run of lines that are all blank is never a repetition.
+    Blank lines do not count, and those within a repeated run go with it.
     """
     line = lambda x: F.trim(F.regexp_replace(x, r"[ \t\r\f\x0B]+", " "))
     hashes = F.transform(F.split(text_col, "\n"), lambda x: F.when(line(x) != "", F.xxhash64(line(x))))
-    # a run is a key of its lines' hashes and their count without blanks
-    run = F.transform(
-        F.sequence(F.lit(0), F.size("h") - window),
-        lambda i: F.when(F.exists(F.slice("h", i + 1, window), lambda v: v.isNotNull()), F.xxhash64(F.slice("h", i + 1, window))),
-    )
+    full = F.filter(F.transform(hashes, lambda v, i: F.struct(i.alias("at"), v.alias("hash"))), lambda x: x["hash"].isNotNull())
+
+    def run(x, i):
+        part = [x, *[F.get("h", i + k) for k in range(1, window)]]
+        return F.when(i + window <= F.size("h"), F.struct(x["at"].alias("at"), part[-1]["at"].alias("to"), F.xxhash64(*[y["hash"] for y in part]).alias("run")))
+
     runs = (
-        docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), hashes.alias("h"))
-        .where(F.size("h") >= window)
-        .select("doc_id", "text_hash", F.posexplode(run).alias("at", "run"))
-        .where("run IS NOT NULL")
+        docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), full.alias("h"))
+        .select("doc_id", "text_hash", F.explode(F.transform("h", run)).alias("r"))
+        .where("r IS NOT NULL").select("doc_id", "text_hash", "r.*")
     )
     runs = keep(runs, "line-runs")
     often = keep(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
@@ -44,7 +44,7 @@ def repeated_line_positions(docs: DataFrame, window: int = WINDOW_LINES, id_col:
     first = repeats.groupBy("run").agg(F.min(place).alias("first"))
     later = repeats.join(first, "run").where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + (window - 1)))))).alias("removed")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", "to"))))).alias("removed")
     )
 
 
