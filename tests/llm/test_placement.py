@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tests.llm.rows import SCHEMA, odd_rows
+from tests.llm.rows import SCHEMA, odd_rows, sentence
 from pyspark.sql import functions as F
 from tidemill.llm.line_windows import drop_repeated_lines
 from tidemill.llm.mixing import mix_sources, mixed_documents
@@ -58,3 +58,18 @@ def test_blank_lines_make_no_repetition(spark):
     rows = [(1, "X\n\nA\n\n"), (2, "p\n\n\nB\n\n\nq"), (3, "a\n\nb\nc\nown"), (4, "a\nb\n\n\nc\nother")]
     found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {**dict(rows), 4: "other"}
+
+
+def test_long_passages_on_one_or_two_lines(spark):
+    line, a, b = sentence(1, 60), sentence(2, 30), sentence(3, 30)
+    told = " ".join(f"{sentence(i, 20)}." for i in range(10, 14))
+    short = sentence(4, 30)
+    rows = [
+        (1, line), (2, line), (3, f"one\n{line}\ntwo"), (4, f"{a}\n{b}"), (5, f"three\n{a}\n{b}\nfour"), (6, told), (7, f"My own start. {told} My own end."),
+        (8, short), (9, short),
+    ]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {
+        1: (line, []), 2: ("", [0]), 3: ("one\ntwo", [1]), 4: (f"{a}\n{b}", []), 5: ("three\nfour", [1, 2]), 6: (told, []),
+        7: ("My own start. My own end.", [0]), 8: (short, []), 9: (short, []),
+    }

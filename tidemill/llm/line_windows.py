@@ -1,47 +1,78 @@
 """Removal of passages that repeat across documents, line by line.
 
-Every run of three consecutive lines is hashed.  A run that occurs more than
-once in the whole table keeps its first occurrence, by document id and then by
-position; the lines that later occurrences cover are removed.  Overlapping runs
-cover a longer passage together, so a repeated passage goes as a whole.
+Every run of three consecutive lines is hashed, and every shorter run of over 50
+words.  Blank lines do not count, and a line of over 50 words counts as one line
+for each sentence.  A run that occurs more than once in the whole table keeps its
+first occurrence, by document id and then by position; what later occurrences
+cover is removed.  Overlapping runs cover a longer passage together, so a
+repeated passage goes as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.store import keep
 from tidemill.tables import read_table
 
 WINDOW_LINES = 3
+#: Runs of more words are passages however few lines they take up, and lines of more words are cut into sentences.
+LONG_WORDS = 50
+SENTENCE_START = r"(?<=\s)(?=\S)(?<=[.!?][\"')\]]{0,2}\s{1,4})|(?<=[。！？])(?=\S)"
+
+
+def _squeezed(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"[ \t\r\f\x0B]+", " "))
+
+
+def _n_words(squeezed: Column) -> Column:
+    return F.size(F.split(squeezed, " "))
+
+
+def _pieces(text_col: str) -> Column:
+    """``(line, text)`` of each line, or of each sentence of a long line, in order."""
+    # so many words have twice as many characters, which are counted faster
+    parts = lambda x: F.when((F.length(x) > 2 * LONG_WORDS) & (_n_words(_squeezed(x)) > LONG_WORDS), F.split(x, SENTENCE_START)).otherwise(F.array(x))
+    return F.flatten(F.transform(
+        F.split(text_col, "\n"), lambda x, i: F.transform(parts(x), lambda part: F.struct(i.alias("line"), part.alias("text")))
+    ))
 
 
 def repeated_line_positions(docs: DataFrame, window: int = WINDOW_LINES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Positions of lines to remove: ``doc_id, text_hash, removed`` (sorted, distinct), for affected rows only.
+    """Positions of lines and sentences to remove: ``doc_id, text_hash, removed`` (sorted, distinct), for affected rows only.
 
     Lines are compared after trimming and with runs of white space as one space.
-    Blank lines do not count, and those within a repeated run go with it.
+    Blank lines within a repeated run go with it.
     """
-    line = lambda x: F.trim(F.regexp_replace(x, r"[ \t\r\f\x0B]+", " "))
-    hashes = F.transform(F.split(text_col, "\n"), lambda x: F.when(line(x) != "", F.xxhash64(line(x))))
-    full = F.filter(F.transform(hashes, lambda v, i: F.struct(i.alias("at"), v.alias("hash"))), lambda x: x["hash"].isNotNull())
+    squeezed = F.transform(_pieces(text_col), lambda p: _squeezed(p["text"]))
+    full = F.filter(
+        F.transform(squeezed, lambda x, i: F.struct(i.alias("at"), F.when(x != "", F.xxhash64(x)).alias("hash"), _n_words(x).alias("words"))),
+        lambda x: x["hash"].isNotNull(),
+    )
+
+    def runs_of(n: int) -> Column:
+        def run(x: Column, i: Column) -> Column:
+            part = [x, *[F.get("h", i + k) for k in range(1, n)]]
+            whole = i + n <= F.size("h")
+            if n < window:
+                whole = whole & (sum((y["words"] for y in part[1:]), x["words"]) > LONG_WORDS)
+            return F.when(whole, F.struct(x["at"].alias("at"), part[-1]["at"].alias("to"), F.xxhash64(*[y["hash"] for y in part]).alias("run")))
 
-    def run(x, i):
-        part = [x, *[F.get("h", i + k) for k in range(1, window)]]
-        return F.when(i + window <= F.size("h"), F.struct(x["at"].alias("at"), part[-1]["at"].alias("to"), F.xxhash64(*[y["hash"] for y in part]).alias("run")))
+        return F.filter(F.transform("h", run), lambda r: r.isNotNull())
 
     runs = (
         docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), full.alias("h"))
-        .select("doc_id", "text_hash", F.explode(F.transform("h", run)).alias("r"))
-        .where("r IS NOT NULL").select("doc_id", "text_hash", "r.*")
+        .select("doc_id", "text_hash", F.explode(F.concat(*[runs_of(n) for n in range(1, window + 1)])).alias("r"))
+        .select("doc_id", "text_hash", "r.*")
     )
     runs = keep(runs, "line-runs")
     often = keep(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
-    repeats = runs.join(often, "run")
+    repeats = keep(runs.join(often, "run"), "repeats")
     # rows that repeat both id and text count as one document, so that they are treated alike
     place = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", "text_hash", "at")
-    first = repeats.groupBy("run").agg(F.min(place).alias("first"))
+    # kept apart, so that the join can split the rows of a very common run
+    first = keep(repeats.groupBy("run").agg(F.min(place).alias("first")), "first-runs")
     later = repeats.join(first, "run").where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", "to"))))).alias("removed")
@@ -51,10 +82,9 @@ def repeated_line_positions(docs: DataFrame, window: int = WINDOW_LINES, id_col:
 def drop_repeated_lines(
     docs: DataFrame, window: int = WINDOW_LINES, id_col: str = "doc_id", text_col: str = "text", removed_name: str = "removed_lines"
 ) -> DataFrame:
-    """The input rows with repeated passages cut out of the text, and ``removed_lines``, the positions (from 0) of the cut lines.
+    """The input rows with repeated passages cut out of the text, and ``removed_lines``, the positions (from 0) of lines cut wholly or in part.
 
-    Texts with fewer lines than the window, and null texts, stay as they are.  A
-    text whose lines all go becomes empty.  Rows that repeat both id and text get
+    Null texts stay as they are.  A text whose lines all go becomes empty.  Rows that repeat both id and text get
     the same result.
     """
     found = repeated_line_positions(docs, window, id_col, text_col).select(
@@ -62,15 +92,19 @@ def drop_repeated_lines(
     )
     docs = docs.drop(removed_name)
     joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text_col) == F.col("_cut_hash")), "left")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_cut", i)), "\n")
+    joined = joined.withColumn("_pieces", F.when(F.col("_cut").isNotNull(), _pieces(text_col)))
+    joined = joined.withColumn("_left", F.filter("_pieces", lambda x, i: ~F.array_contains("_cut", i)))
+    lines = F.array_distinct(F.transform("_cut", lambda i: F.get("_pieces", i)["line"]))
+    new_line = lambda x, i: (i > 0) & (F.get("_left", i - 1)["line"] != x["line"])
+    left = F.array_join(F.transform("_left", lambda x, i: F.concat(F.when(new_line(x, i), "\n").otherwise(""), x["text"])), "")
     text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(left)
     return joined.select(
         *[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
-        F.coalesce("_cut", F.array().cast("array<int>")).alias(removed_name),
+        F.coalesce(lines, F.array().cast("array<int>")).alias(removed_name),
     )
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines of three-line passages that an earlier document or line already has."""
+    """Every document without the passages that an earlier document or line already has."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines").cast("long"))
