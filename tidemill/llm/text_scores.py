@@ -33,9 +33,9 @@ STATE_BITS = 21
 #: Weight of the root's distribution against a state's own counts, in tokens.
 PRIOR = 1000.0
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Bytes of text whose words are counted before they leave a task.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 #: Stands for the end of a text.  It also precedes the first word of one.
 END = np.uint64(0x5E0F7E87)
 
@@ -107,65 +107,59 @@ def fit_states(training: DataFrame) -> States:
     return States(hashes[order], counts[order], total.tokens, total.types, discount)
 
 
+def _read(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of a block of documents, each document's first one, and which of the tokens the model learns from."""
+    parts = [tokens(block) for block in blocks(docs["text"])]
+    lengths = np.concatenate([np.diff(firsts) for _, firsts in parts])
+    return np.concatenate([words for words, _ in parts]), np.append(0, np.cumsum(lengths)), np.repeat(~docs["held_out"].to_numpy(), lengths)
+
+
+def _arcs(states: States, words: np.ndarray, firsts: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the arcs that a block may take, with their counts in its own training texts."""
+    number, _, pairs = states.steps(words, firsts)
+    rare = number == 0
+    wanted = np.concatenate([_own_key(words[rare]), pairs])
+    learnt = np.concatenate([learnt[rare], learnt])
+    keys = np.unique(wanted)
+    own, times = np.unique(wanted[learnt], return_counts=True)
+    n = np.zeros(len(keys), np.int64)
+    n[np.searchsorted(keys, own)] = times
+    return keys, n
+
+
 def _requests(states: States):
-    """The arcs that a block of documents may take, each with its count in the block's training texts."""
-
-    def run(table: pa.Table) -> pa.Table:
-        learnt = ~table["held_out"].to_numpy()
-        keys, counted = [], []
-        first = 0
-        for block in blocks(table["text"], COUNTED_BYTES):
-            words, firsts = tokens(block)
-            number, _, pairs = states.steps(words, firsts)
-            train = np.repeat(learnt[first : first + block.rows], np.diff(firsts))
-            first += block.rows
-            rare = number == 0
-            for own, of in ((pairs, train), (_own_key(words[rare]), train[rare])):
-                keys.append(np.unique(own))
-                counted.append(np.unique(own[of], return_counts=True))
-        keys = np.unique(np.concatenate(keys))
-        n = np.zeros(len(keys), np.int64)
-        for own, times in counted:
-            n[np.searchsorted(keys, own)] += times
-        return pa.table({"block": pa.array(np.full(len(keys), table["block"][0].as_py())), "key": keys, "n": n})
+    def run(docs: pa.Table) -> pa.Table:
+        keys, n = _arcs(states, *_read(docs))
+        return pa.table({"block": pa.array(np.full(len(keys), docs["block"][0].as_py())), "key": keys, "n": n})
 
     return run
 
 
 def _traverse(states: States, id_col: str):
-    """Read each document of a block from left to right through the arcs that the block got."""
+    """Read each document of a block from left to right; ``elsewhere`` has the counts of its arcs in other blocks."""
     log = lambda p: np.log10(np.maximum(p, 1e-300))
     # the state of all other words leads on to what the frequent ones leave of the root's distribution
     root = np.append(0.0, states.root(states.counts))
     root[0] = max(1 - root.sum(), 1e-12)
     seen = np.append(max(states.tokens - states.counts.sum(), 0), states.counts)
 
-    def run(docs: pa.Table, arcs: pa.Table) -> pa.Table:
-        keys, totals = arcs["key"].to_numpy(), arcs["total"].to_numpy()
-        order = np.argsort(keys)
-        keys, totals = np.append(keys[order], np.iinfo(np.int64).max), np.append(totals[order], 0)
-
-        def count(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys, wanted)
-            return np.where(keys[at] == wanted, totals[at], 0)
-
-        out = []
-        for block in blocks(docs["text"], COUNTED_BYTES):
-            words, firsts = tokens(block)
-            number, state, pairs = states.steps(words, firsts)
-            rare = np.flatnonzero(number == 0)
-            times = np.append(0, states.counts)[number]
-            times[rare] = count(_own_key(words[rare]))
-            # without a count of the pair this is the failure arc's weight times that of the root's arc
-            weight = log((count(pairs) + PRIOR * root[number]) / (seen[state] + PRIOR))
-            weight[rare] += log(states.root(times[rare]) / root[0])
-            base = np.log10((times + 1) / (states.tokens + states.types + 1))
-            summed = lambda values: np.add.reduceat(values, firsts[:-1])
-            out.append((np.diff(firsts), summed((times > 0).astype(np.int64)), summed(base), summed(weight)))
-        n, known, base, score = map(np.concatenate, zip(*out)) if out else [np.zeros(0)] * 4
-        return pa.table(
-            {id_col: docs["id"], "held_out": docs["held_out"], "n_tokens": n, "n_known": known, "train_tokens": np.full(len(n), states.tokens), "base_score": base, "score": score}
-        )
+    def run(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        schema = [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        if not docs.num_rows:
+            return pa.table([docs["id"], docs["held_out"], *[pa.array([], t) for t in (pa.int64(),) * 3 + (pa.float64(),) * 2]], names=schema)
+        words, firsts, learnt = _read(docs)
+        keys, totals = _arcs(states, words, firsts, learnt)
+        totals[np.searchsorted(keys, elsewhere["key"].to_numpy())] += elsewhere["n"].to_numpy()
+        number, state, pairs = states.steps(words, firsts)
+        rare = np.flatnonzero(number == 0)
+        times = np.append(0, states.counts)[number]
+        times[rare] = totals[np.searchsorted(keys, _own_key(words[rare]))]
+        # without a count of the pair this is the failure arc's weight times that of the root's arc
+        weight = log((totals[np.searchsorted(keys, pairs)] + PRIOR * root[number]) / (seen[state] + PRIOR))
+        weight[rare] += log(states.root(times[rare]) / root[0])
+        base = np.log10((times + 1) / (states.tokens + states.types + 1))
+        n, known, base, score = np.diff(firsts), *[np.add.reduceat(v, firsts[:-1]) for v in ((times > 0).astype(np.int64), base, weight)]
+        return pa.table([docs["id"], docs["held_out"], n, known, np.full(len(n), states.tokens), base, score], names=schema)
 
     return run
 
@@ -187,7 +181,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     # both users of this exchange read the same shuffled texts
     dealt = rows.withColumn("block", block).repartition("block")
     asked = dealt.groupBy("block").applyInArrow(_requests(states), "block long, key long, n long")
-    arcs = asked.select("block", "key", F.sum("n").over(Window.partitionBy("key")).alias("total")).where("total > 0")
+    # a block knows its own counts
+    arcs = asked.select("block", "key", (F.sum("n").over(Window.partitionBy("key")) - F.col("n")).alias("n")).where("n > 0")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("block").cogroup(arcs.groupBy("block")).applyInArrow(_traverse(states, id_col), schema)
