@@ -33,7 +33,7 @@ STATE_BITS = 21
 #: Weight of the root's distribution against a state's own counts, in tokens.
 PRIOR = 1000.0
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 25
 #: Bytes of text whose words are counted before they leave a task.
 COUNTED_BYTES = 1 << 22
 #: Stands for the end of a text.  It also precedes the first word of one.
@@ -107,29 +107,33 @@ def fit_states(training: DataFrame) -> States:
     return States(hashes[order], counts[order], total.tokens, total.types, discount)
 
 
-def _read(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of a block of documents, each document's first one, and which of the tokens the model learns from."""
-    parts = [tokens(block) for block in blocks(docs["text"])]
-    lengths = np.concatenate([np.diff(firsts) for _, firsts in parts])
-    return np.concatenate([words for words, _ in parts]), np.append(0, np.cumsum(lengths)), np.repeat(~docs["held_out"].to_numpy(), lengths)
+def _runs(states: States, docs: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """A block's documents a few at a time: tokens, each document's first one, their steps, and which of them the model learns from."""
+    learnt, first = ~docs["held_out"].to_numpy(), 0
+    for block in blocks(docs["text"]):
+        words, firsts = tokens(block)
+        yield words, firsts, *states.steps(words, firsts), np.repeat(learnt[first : first + block.rows], np.diff(firsts))
+        first += block.rows
 
 
-def _arcs(states: States, words: np.ndarray, firsts: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _arcs(states: States, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of the arcs that a block may take, with their counts in its own training texts."""
-    number, _, pairs = states.steps(words, firsts)
-    rare = number == 0
-    wanted = np.concatenate([_own_key(words[rare]), pairs])
-    learnt = np.concatenate([learnt[rare], learnt])
-    keys = np.unique(wanted)
-    own, times = np.unique(wanted[learnt], return_counts=True)
+    wanted, counted = [], []
+    for words, _, number, _, pairs, learnt in _runs(states, docs):
+        rare = number == 0
+        keys = np.concatenate([_own_key(words[rare]), pairs])
+        wanted.append(np.unique(keys))
+        counted.append(np.unique(keys[np.concatenate([learnt[rare], learnt])], return_counts=True))
+    keys = np.unique(np.concatenate(wanted))
     n = np.zeros(len(keys), np.int64)
-    n[np.searchsorted(keys, own)] = times
+    for own, times in counted:
+        n[np.searchsorted(keys, own)] += times
     return keys, n
 
 
 def _requests(states: States):
     def run(docs: pa.Table) -> pa.Table:
-        keys, n = _arcs(states, *_read(docs))
+        keys, n = _arcs(states, docs)
         return pa.table({"block": pa.array(np.full(len(keys), docs["block"][0].as_py())), "key": keys, "n": n})
 
     return run
@@ -147,18 +151,19 @@ def _traverse(states: States, id_col: str):
         schema = [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         if not docs.num_rows:
             return pa.table([docs["id"], docs["held_out"], *[pa.array([], t) for t in (pa.int64(),) * 3 + (pa.float64(),) * 2]], names=schema)
-        words, firsts, learnt = _read(docs)
-        keys, totals = _arcs(states, words, firsts, learnt)
+        keys, totals = _arcs(states, docs)
         totals[np.searchsorted(keys, elsewhere["key"].to_numpy())] += elsewhere["n"].to_numpy()
-        number, state, pairs = states.steps(words, firsts)
-        rare = np.flatnonzero(number == 0)
-        times = np.append(0, states.counts)[number]
-        times[rare] = totals[np.searchsorted(keys, _own_key(words[rare]))]
-        # without a count of the pair this is the failure arc's weight times that of the root's arc
-        weight = log((totals[np.searchsorted(keys, pairs)] + PRIOR * root[number]) / (seen[state] + PRIOR))
-        weight[rare] += log(states.root(times[rare]) / root[0])
-        base = np.log10((times + 1) / (states.tokens + states.types + 1))
-        n, known, base, score = np.diff(firsts), *[np.add.reduceat(v, firsts[:-1]) for v in ((times > 0).astype(np.int64), base, weight)]
+        found = []
+        for words, firsts, number, state, pairs, _ in _runs(states, docs):
+            rare = np.flatnonzero(number == 0)
+            times = np.append(0, states.counts)[number]
+            times[rare] = totals[np.searchsorted(keys, _own_key(words[rare]))]
+            # without a count of the pair this is the failure arc's weight times that of the root's arc
+            weight = log((totals[np.searchsorted(keys, pairs)] + PRIOR * root[number]) / (seen[state] + PRIOR))
+            weight[rare] += log(states.root(times[rare]) / root[0])
+            base = np.log10((times + 1) / (states.tokens + states.types + 1))
+            found.append((np.diff(firsts), *[np.add.reduceat(v, firsts[:-1]) for v in ((times > 0).astype(np.int64), base, weight)]))
+        n, known, base, score = map(np.concatenate, zip(*found))
         return pa.table([docs["id"], docs["held_out"], n, known, np.full(len(n), states.tokens), base, score], names=schema)
 
     return run
