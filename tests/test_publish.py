@@ -1,6 +1,9 @@
 """A load that fails while it publishes leaves its target as it was."""
 
+import datetime as dt
 import glob
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,24 +51,132 @@ def test_failed_publish_keeps_target(spark, target, kind, monkeypatch):
     before = rows(target.read())
     plain_sql, changes = type(spark).sql, []
 
+    def away(*_):
+        raise RuntimeError("catalog is away")
+
     def failing_sql(self, text, *args, **kwargs):
-        """Lets one catalog change through where a load makes several, and fails the next."""
-        if text.startswith("ALTER TABLE") and len(changes) < 2:
+        """Lets one table be renamed, and fails the next time."""
+        if "RENAME TO" in text:
             changes.append(text)
-            if len(changes) == (1 if kind in ("partition", "day") else 2):
-                changes.append("failed")
-                raise RuntimeError("catalog is away")
+            if len(changes) == 2:
+                away()
         return plain_sql(self, text, *args, **kwargs)
 
     with monkeypatch.context() as patch:
+        patch.setattr(CatalogTarget, "_change", away)
         patch.setattr(type(spark), "sql", failing_sql)
         with pytest.raises((LoadError, RuntimeError), match="catalog is away"):
             loads(spark, target)[kind]()
-    assert rows(target.read()) == before
+    assert rows(target.read()) == before and target.unused_files() == 0
     loads(spark, target)[kind]()
     assert {r.store_id for r in target.read().collect()} == EXPECTED[kind]
 
 
+ODD_VALUES = ["north west", "广东", "a+b", "a/b", "null", "x=y%", "20240315", None]
+
+
+@pytest.mark.parametrize("kind", ["append", "replace", "refresh", "partition"])
+def test_any_partition_value_is_kept(spark, kind):
+    name = f"{scratch_database(spark, 'odd_values')}.t"
+    old = spark.createDataFrame([(i, v) for i, v in enumerate(ODD_VALUES)], "id long, part string")
+    new = old.withColumn("id", F.col("id") + 100)
+    old.write.partitionBy("part").saveAsTable(name)
+    target = CatalogTarget(spark, name)
+    if kind == "append":
+        atomic_append(spark, new, target)
+        expected = old.unionByName(new)
+    elif kind == "replace":
+        write_table(spark, new, target, "overwrite")
+        expected = new
+    elif kind == "refresh":
+        refresh(spark, new, target, Scope.table())
+        expected = new
+    else:
+        expected = new
+        for value in ODD_VALUES[:-1]:
+            refresh(spark, new.where(F.col("part") == value), target, Scope("partition", value))
+        expected = new.where("part IS NOT NULL").unionByName(old.where("part IS NULL"))
+    assert rows(target.read().select("id", "part")) == rows(expected)
+    if kind != "replace":
+        target.clean_up(dt.timedelta(0))
+        assert rows(target.read().select("id", "part")) == rows(expected)
+    target.append(new)
+    assert target.count() == expected.count() + len(ODD_VALUES)
+
+
+def days(spark, n, first=0):
+    return spark.range(first, first + n).select(F.expr("date_add(DATE'2024-01-01', CAST(id % 40 AS INT))").alias("cdate"), F.col("id").alias("store_id"))
+
+
+def test_readers_see_all_new_rows_or_none(spark, target):
+    atomic_append(spark, days(spark, 80), target)
+    seen, over = set(), threading.Event()
+
+    def watch():
+        while not over.is_set():
+            seen.add(spark.table(target.name).count())
+
+    reader = threading.Thread(target=watch)
+    reader.start()
+    for first in (100, 200):
+        atomic_append(spark, days(spark, 80, first), target)
+    over.set()
+    reader.join()
+    assert seen <= {84, 164, 244} and len(seen) > 1
+
+
+def test_rows_that_others_append_meanwhile_are_kept(spark, target, monkeypatch):
+    plain, inserted = CatalogTarget._write_like, []
+
+    def write_and_be_overtaken(self, *args):
+        written = plain(self, *args)
+        if not inserted:
+            # a job that knows no lock
+            inserted.append(spark.sql("SELECT DATE'2024-03-15', 50L, '20240315'").write.insertInto(target.name))
+        return written
+
+    monkeypatch.setattr(CatalogTarget, "_write_like", write_and_be_overtaken)
+    atomic_append(spark, spark.sql(NEW), target)
+    assert {r.store_id for r in target.read().collect()} == {1, 2, 3, 4, 9, 50} and target.count() == 6
+
+
+def test_loads_of_one_table_wait_for_each_other(spark, target):
+    jobs = [lambda i=i: atomic_append(spark, days(spark, 40, 100 * i), target) if i % 2 else target.append(days(spark, 40, 100 * i)) for i in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        for job in [pool.submit(job) for job in jobs]:
+            job.result()
+    assert target.count() == 4 + 160
+
+
+def test_lock_of_a_stopped_job_is_broken(spark, target):
+    spark.sql(f"CREATE TABLE {target.name}__lock (since STRING) USING parquet TBLPROPERTIES ('since' = '1000')")
+    target.append(spark.sql(NEW))
+    assert target.count() == 5 and not spark.catalog.tableExists(f"{target.name}__lock")
+
+
+def test_wrong_count_takes_the_change_back(spark, target, monkeypatch):
+    before = rows(target.read())
+    plain = CatalogTarget._write_like
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogTarget, "_write_like", lambda *a: plain(*a) + 1)
+        with pytest.raises(LoadError, match="former rows are back"):
+            atomic_append(spark, days(spark, 50), target)
+    assert rows(target.read()) == before and len(target._partitions(target.name)) == 3
+
+
+def test_clean_up_keeps_storage_level(spark, target):
+    sizes = set()
+    for run in range(10):
+        refresh(spark, NEW, target, Scope.whole_partition("20240315"))
+        assert target.clean_up() == 0
+        assert {r.store_id for r in spark.table(target.replaced()).collect()} == ({2, 3} if run == 0 else {9})
+        assert target.clean_up(dt.timedelta(0)) >= 1
+        folder = target._location().removeprefix("file:")
+        sizes.add(len(glob.glob(f"{folder}/**/*.parquet", recursive=True)))
+        assert target.unused_files() == 0 and target.count() == 3
+    assert len(sizes) == 1
+
+
 def test_failed_write_keeps_target(spark, target, monkeypatch):
     before = rows(target.read())
     for kind, load in loads(spark, target).items():

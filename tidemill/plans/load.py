@@ -16,6 +16,7 @@ target is touched.  Running a refresh twice gives the same target.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from dataclasses import asdict, dataclass
 
@@ -202,7 +203,10 @@ def refresh(
     area = StageArea(spark, "refresh")
     report = LoadReport("error", target.name, scope.partition)
     publishing = None
+    lock = contextlib.ExitStack()
     try:
+        if scope.kind == "day":  # the partition's other days are read and written again
+            lock.enter_context(target.alone())
         # a source without the partition column is filed by its own dates, so rows of
         # another day show up as outside the scope instead of being loaded into it
         aligned = target.align(source_frame(spark, source), fill)
@@ -257,6 +261,7 @@ def refresh(
         report.rows_read = report.rows_written = report.rows_in_target = report.rows_in_scope = None
         raise LoadError(report) from exc
     finally:
+        lock.close()
         if publishing is None:
             area.close()
 

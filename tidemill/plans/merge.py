@@ -48,16 +48,17 @@ def merge_into(
     """
     area = StageArea(spark, "merge")
     try:
-        if buckets is None:
-            merged = merge_versions(target.read(), target.align(changes), key, version)
-            staged = area.stage(merged, "merged")
-            target.overwrite_from(staged)
+        with target.alone():
+            if buckets is None:
+                merged = merge_versions(target.read(), target.align(changes), key, version)
+                staged = area.stage(merged, "merged")
+                target.overwrite_from(staged)
+                return staged.rows
+            incoming = changes.withColumn(BUCKET_COLUMN, key_bucket(F.col(key), buckets))
+            current = target.in_partitions(target.touched_by(incoming))
+            merged = merge_versions(current, target.align(incoming), key, version)
+            staged = area.stage(target.align(merged), "merged")
+            target.overwrite_named_partitions_from(staged.table)
             return staged.rows
-        incoming = changes.withColumn(BUCKET_COLUMN, key_bucket(F.col(key), buckets))
-        current = target.in_partitions(target.touched_by(incoming))
-        merged = merge_versions(current, target.align(incoming), key, version)
-        staged = area.stage(target.align(merged), "merged")
-        target.overwrite_named_partitions_from(staged.table)
-        return staged.rows
     finally:
         area.close()

@@ -117,6 +117,7 @@ def rollup_stream(
         parts = upsert_rollup(spark, rollup, updated)
         if parts and publish is not None:
             publish(parts)
+        rollup.clean_up()
 
     writer = (
         running_totals(stream)
@@ -139,6 +140,7 @@ def publish_days(spark: SparkSession, rollup: CatalogTarget, target: CatalogTarg
         try:
             staged = area.stage(target.align(rows, fill), "days")
             target.overwrite_named_partitions_from(staged.table)
+            target.clean_up()
         finally:
             area.close()
 
