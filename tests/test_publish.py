@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tidemill.plans.chunked import SliceLedger, sliced_copy
 from tidemill.plans.load import LoadError, Scope, atomic_append, refresh, replace_day_partitions, write_table
 from tidemill.targets.catalog import CatalogTarget
 from tidemill.workspace import scratch_database
@@ -126,7 +125,7 @@ def test_readers_see_all_new_rows_or_none(spark, target):
 
 
 def test_rows_that_others_append_meanwhile_are_kept(spark, target, monkeypatch):
-    plain, inserted = CatalogTarget._write_like, []
+    plain, inserted = CatalogTarget.write_like, []
 
     def write_and_be_overtaken(self, *args):
         written = plain(self, *args)
@@ -135,7 +134,7 @@ def test_rows_that_others_append_meanwhile_are_kept(spark, target, monkeypatch):
             inserted.append(spark.sql("SELECT DATE'2024-03-15', 50L, '20240315'").write.insertInto(target.name))
         return written
 
-    monkeypatch.setattr(CatalogTarget, "_write_like", write_and_be_overtaken)
+    monkeypatch.setattr(CatalogTarget, "write_like", write_and_be_overtaken)
     atomic_append(spark, spark.sql(NEW), target)
     assert {r.store_id for r in target.read().collect()} == {1, 2, 3, 4, 9, 50} and target.count() == 6
 
@@ -156,12 +155,12 @@ def test_lock_of_a_stopped_job_is_broken(spark, target):
 
 def test_wrong_count_takes_the_change_back(spark, target, monkeypatch):
     before = rows(target.read())
-    plain = CatalogTarget._write_like
+    plain = CatalogTarget.write_like
     with monkeypatch.context() as patch:
-        patch.setattr(CatalogTarget, "_write_like", lambda *a: plain(*a) + 1)
+        patch.setattr(CatalogTarget, "write_like", lambda *a: plain(*a) + 1)
         with pytest.raises(LoadError, match="former rows are back"):
             atomic_append(spark, days(spark, 50), target)
-    assert rows(target.read()) == before and len(target._partitions(target.name)) == 3
+    assert rows(target.read()) == before and len(target.partitions(target.name)) == 3
 
 
 def test_clean_up_keeps_storage_level(spark, target):
@@ -171,7 +170,7 @@ def test_clean_up_keeps_storage_level(spark, target):
         assert target.clean_up() == 0
         assert {r.store_id for r in spark.table(target.replaced()).collect()} == ({2, 3} if run == 0 else {9})
         assert target.clean_up(dt.timedelta(0)) >= 1
-        folder = target._location().removeprefix("file:")
+        folder = target.folder().removeprefix("file:")
         sizes.add(len(glob.glob(f"{folder}/**/*.parquet", recursive=True)))
         assert target.unused_files() == 0 and target.count() == 3
     assert len(sizes) == 1
@@ -192,7 +191,7 @@ def test_failed_write_keeps_target(spark, target, monkeypatch):
 def test_files_do_not_grow_with_tasks(spark, target):
     many = spark.range(0, 4000, 1, 16).select(F.expr("date_add(DATE'2024-03-01', CAST(id % 20 AS INT))").alias("cdate"), F.col("id").alias("store_id"))
     replace_day_partitions(spark, many, target)
-    folder = target._location().removeprefix("file:")
+    folder = target.folder().removeprefix("file:")
     assert len(glob.glob(f"{folder}/_loads/*/part=*/*.parquet")) <= 40
 
 
@@ -202,16 +201,3 @@ def test_partitioned_replacement_can_be_read_and_appended(spark, target):
     assert target.columns() == ["note", "cdate", "part"] and target.count() == 4 and target.count("20240315") == 2
     target.append(new)
     assert target.count() == 8
-
-
-def test_part_of_a_slice_is_copied_again(spark):
-    source = spark.range(1000).select(F.col("id").alias("k"), F.col("id").cast("string").alias("v"))
-    db = scratch_database(spark, "unfinished")
-    source.limit(0).write.saveAsTable(f"{db}.copy")
-    target, ledger = CatalogTarget(spark, f"{db}.copy"), SliceLedger(spark, db)
-    assert sliced_copy(spark, source, target, "k", ledger, 4, max_slices=1) is None
-    _, lower, _ = ledger.plan()[2]
-    target.append(source.where(F.col("k").between(lower, lower + 9)))
-    report = sliced_copy(spark, source, target, "k", ledger, 4)
-    assert sum(r.n_rows for r in report.collect()) == 1000
-    assert target.count() == 1000 and target.read().exceptAll(source).isEmpty()

@@ -77,10 +77,10 @@ def rows_per_slice(spark: SparkSession, df: DataFrame, key: str, bounds: list[tu
 
 
 def slice_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per equal-width slice of the order-line key range."""
+    """Rows per equal-width slice of the order-line key range; an empty table has one slice at 0 and empty ones after it."""
     lines = read_table(spark, tables_dir, "trade_order_lines").select("line_id")
     lo, hi = key_range(lines, "line_id")
-    return rows_per_slice(spark, lines, "line_id", equal_width_bounds(lo, hi, SLICES))
+    return rows_per_slice(spark, lines, "line_id", equal_width_bounds(lo or 0, hi or 0, SLICES))
 
 
 SLICE_COVERAGE_CHECK_SQL = """

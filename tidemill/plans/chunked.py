@@ -1,37 +1,29 @@
-"""Copying a large table into an empty target in bounded, resumable slices.
-
-The key range is cut once into slices of about equal row counts and the
-plan is written to a ledger table.  Each slice is then appended to the target
-by its own job, which Spark commits as a whole, and recorded in the ledger.
-A stopped copy is started again with the same ledger and copies only the
-slices the ledger lacks.  The target started empty and slices do not overlap,
-so rows in the key range of an unrecorded slice come from a copy of it that was
-stopped.  If all its rows are there, it is recorded; if only some are, they are
-taken out and the slice is copied again.  So no row is lost or written twice.
+"""Copying a large table in bounded, resumable slices, from one scan of the source.
+
+The key range is cut once into slices of about equal row counts.  One job then
+reads the source and writes every slice to a folder of its own beside the target.
+After that each slice is committed by itself: the target, which is partitioned by
+slice number, gets the folder as a partition.  This is one catalog change, so a
+slice is in the target as a whole or not at all, and nothing is copied twice.
+
+A ledger table holds the plan, the folder and the committed slices.  A stopped
+copy is started again with the same ledger.  If it stopped during the scan, the
+scan runs again; after it, only the slices that the target lacks are committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.slicing import balanced_bounds
-from tidemill.targets.catalog import CatalogTarget, StageArea
-
-LEDGER_SCHEMA = "slice_no int, lower bigint, upper bigint, rows bigint, state string, at timestamp_ntz"
+from tidemill.operators.slicing import balanced_bounds, slice_index
+from tidemill.targets.catalog import CatalogTarget, quote
 
-
-def _slice_filter(key: str, k: int, n: int, lower: int, upper: int) -> Column:
-    c = F.col(key)
-    cond = F.lit(True)
-    if k > 0:
-        cond = cond & (c >= F.lit(lower))
-    if k < n - 1:
-        cond = cond & (c < F.lit(upper))
-    # the first slice also takes rows without a key, the outer slices are open-ended
-    return (cond | c.isNull()) if k == 0 else (cond & c.isNotNull())
+SLICE_COLUMN = "copy_slice"
+LEDGER_SCHEMA = "slice_no int, lower bigint, upper bigint, rows bigint, state string, folder string, at timestamp_ntz"
 
 
 class SliceLedger:
@@ -41,66 +33,68 @@ class SliceLedger:
         self.spark, self.database = spark, database
         self.table = f"{database}.copy_ledger"
 
-    def entries(self) -> DataFrame:
+    def entries(self, state: str) -> list:
+        """The slices in a state, by number: at most one row for each."""
         if not self.spark.catalog.tableExists(self.table):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.table(self.table)
+            return []
+        return self.spark.table(self.table).where(F.col("state") == state).dropDuplicates(["slice_no"]).orderBy("slice_no").collect()
 
-    def record(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, LEDGER_SCHEMA).write.format("parquet").mode("append").saveAsTable(self.table)
+    def record(self, state: str, slices: list[tuple]) -> None:
+        """Add ``(slice_no, lower, upper, rows, folder)`` in a state; all of them become visible together."""
+        rows = [(*s[:4], state, s[4], dt.datetime.now()) for s in slices]
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.format("parquet").mode("append").saveAsTable(self.table)
 
     def plan(self) -> list[tuple[int, int, int]]:
-        got = self.entries().where(F.col("state") == "planned").select("slice_no", "lower", "upper").distinct().collect()
-        return sorted((r[0], r[1], r[2]) for r in got)
+        return [(r.slice_no, r.lower, r.upper) for r in self.entries("planned")]
 
     def done(self) -> dict[int, int]:
-        got = self.entries().where(F.col("state") == "committed").groupBy("slice_no").agg(F.first("rows")).collect()
-        return {r[0]: r[1] for r in got}
+        return {r.slice_no: r.rows for r in self.entries("committed")}
+
+
+def sliced_table(like: DataFrame, name: str) -> CatalogTarget:
+    """A new empty table for a sliced copy: the columns of ``like``, partitioned by slice."""
+    like.limit(0).withColumn(SLICE_COLUMN, F.lit(0)).write.format("parquet").partitionBy(SLICE_COLUMN).saveAsTable(name)
+    return CatalogTarget(like.sparkSession, name, partition_column=SLICE_COLUMN)
+
+
+def _write_slices(source: DataFrame, target: CatalogTarget, key: str, ledger: SliceLedger) -> None:
+    """Read the source once and write each slice apart; the ledger then knows where, and how many rows each has."""
+    plan = ledger.plan()
+    number = slice_index(F.col(f"`{key}`"), [(lower, upper) for _, lower, upper in plan])
+    folder, name = f"{target.folder()}/_loads/{uuid.uuid4().hex[:12]}", f"{target.name}__slices_{uuid.uuid4().hex[:12]}"
+    try:
+        # a key without a value belongs to the first slice
+        written = target.write_like(name, source.withColumn(SLICE_COLUMN, F.coalesce(number, F.lit(0))), folder)
+        counts = dict(target.spark.table(name).groupBy(SLICE_COLUMN).count().collect())
+        places = {int(value): place for value, place in target.partitions(name).items()}
+    finally:
+        target.spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    if sum(counts.values()) != written:
+        raise RuntimeError(f"{sum(counts.values())} rows are in the slices, but {written} were written")
+    ledger.record("written", [(k, lower, upper, counts.get(k, 0), places.get(k)) for k, lower, upper in plan])
 
 
 def sliced_copy(
-    spark: SparkSession,
-    source: DataFrame,
-    target: CatalogTarget,
-    key: str,
-    ledger: SliceLedger,
-    slices: int = 16,
-    max_slices: int | None = None,
+    spark: SparkSession, source: DataFrame, target: CatalogTarget, key: str, ledger: SliceLedger, slices: int = 16, max_slices: int | None = None
 ) -> DataFrame | None:
-    """Copy ``source`` into the empty ``target`` slice by slice; returns rows per slice once complete.
+    """Copy ``source`` into the empty ``target`` (see ``sliced_table``); returns rows per slice once complete.
 
-    ``max_slices`` bounds the slices copied by this call (for example to fit
-    a maintenance window); the call returns None while slices remain.
+    ``max_slices`` bounds the slices that this call commits, for example to look at them before the rest follows; the call
+    returns None while slices remain.
     """
-    plan = ledger.plan()
-    if not plan:
-        now = dt.datetime.now()
-        plan = [(k, lo, hi) for k, (lo, hi) in enumerate(balanced_bounds(source, key, slices))]
-        ledger.record([(k, lo, hi, None, "planned", now) for k, lo, hi in plan])
-    n = len(plan)
-    done = ledger.done()
-    copied = 0
-    for k, lo, hi in plan:
-        if k in done:
-            continue
-        in_slice = _slice_filter(key, k, n, lo, hi)
-        # the min/max statistics of the target's files let this count skip most of them
-        present = target.read().where(in_slice).count()
-        if present and present == source.where(in_slice).count():
-            ledger.record([(k, lo, hi, present, "committed", dt.datetime.now())])
+    if not ledger.plan():
+        ledger.record("planned", [(k, lower, upper, None, None) for k, (lower, upper) in enumerate(balanced_bounds(source, key, slices))])
+    if not ledger.entries("written"):
+        _write_slices(source, target, key, ledger)
+    done, committed = ledger.done(), 0
+    for s in ledger.entries("written"):
+        if s.slice_no in done:
             continue
-        if present:
-            area = StageArea(spark, "unfinished_slice")
-            try:
-                target.overwrite_from(area.stage(target.read().where(~F.coalesce(in_slice, F.lit(False))), "others"))
-            finally:
-                area.close()
-        if max_slices is not None and copied >= max_slices:
+        if max_slices is not None and committed >= max_slices:
             return None
-        written = target.append(source.where(in_slice))
-        ledger.record([(k, lo, hi, written, "committed", dt.datetime.now())])
-        copied += 1
-    done = ledger.done()
-    return spark.createDataFrame(
-        [(k, lo, hi, done[k]) for k, lo, hi in plan], "slice_no int, lower bigint, upper bigint, n_rows bigint"
-    )
+        if s.folder:  # a slice without rows has none
+            target.add_partition(str(s.slice_no), s.folder)
+        ledger.record("committed", [(s.slice_no, s.lower, s.upper, s.rows, s.folder)])
+        committed += 1
+    rows = [(s.slice_no, s.lower, s.upper, s.rows) for s in ledger.entries("committed")]
+    return spark.createDataFrame(rows, "slice_no int, lower bigint, upper bigint, n_rows bigint")

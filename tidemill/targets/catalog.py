@@ -216,9 +216,9 @@ class CatalogTarget:
         rows = self.spark.table(staged.table)
         with self.alone():
             if self.is_partitioned():
-                self._publish(rows, lambda: set(self._partitions(self.name)) if partition is None else {partition})
+                self._publish(rows, lambda: set(self.partitions(self.name)) if partition is None else {partition})
             else:
-                self._exchange(lambda name: self._write_like(name, rows))
+                self._exchange(lambda name: self.write_like(name, rows))
 
     def overwrite_named_partitions_from(self, staged_table: str) -> None:
         """Replace exactly the partitions the staged rows name."""
@@ -287,7 +287,7 @@ class CatalogTarget:
     def _listed(self, table: str):
         return self._catalog().listPartitions(*self._in_catalog(table), self.spark._jvm.scala.Option.empty())
 
-    def _partitions(self, table: str) -> dict[str | None, str]:
+    def partitions(self, table: str) -> dict[str | None, str]:
         """Partition values of a table with their folders; None is the partition of rows without a value."""
         listed, path = self._listed(table), self.spark._jvm.org.apache.hadoop.fs.Path
         entries = [listed.apply(i) for i in range(listed.size())]
@@ -298,10 +298,10 @@ class CatalogTarget:
         pairs = [*[(k, sql_string(v)) for k, v in more.items()], (self.partition_column, "NULL" if value is None else sql_string(value))]
         return f"PARTITION ({', '.join(f'{quote(k)} = {v}' for k, v in pairs)})"
 
-    def _location(self) -> str:
+    def folder(self) -> str:
         return self.spark.sql(f"DESCRIBE FORMATTED {quote(self.name)}").where("col_name = 'Location'").first()["data_type"]
 
-    def _write_like(self, name: str, rows: DataFrame, location: str | None = None) -> int:
+    def write_like(self, name: str, rows: DataFrame, location: str | None = None) -> int:
         """A new table with this one's definition and the given rows, a few files for each partition; returns the rows written."""
         place = f" LOCATION {sql_string(location)}" if location else ""
         self.spark.sql(f"CREATE TABLE {quote(name)} LIKE {quote(self.name)}{place}")
@@ -318,17 +318,17 @@ class CatalogTarget:
         Nothing is exchanged if ``unless()`` is true by then.  A wrong row count afterwards takes the change back.
         """
         run = uuid.uuid4().hex[:12]
-        folder, name = f"{self._location()}/_loads/{run}", f"{self.name}__load_{run}"
+        folder, name = f"{self.folder()}/_loads/{run}", f"{self.name}__load_{run}"
         done = False
         try:
-            written = self._write_like(name, rows, folder)
+            written = self.write_like(name, rows, folder)
             # a partition without new rows gets a folder without files
-            new, before = self._partitions(name), self._partitions(self.name)
+            new, before = self.partitions(name), self.partitions(self.name)
             self._add_partitions(name, {v: f"{folder}/none" for v in replaced() - set(new)})
             if unless():
                 return False
             changed = self._listed(name)
-            values = list(self._partitions(name))
+            values = list(self.partitions(name))
             former = self._listed(self.name)
             self._add_partitions(self.name, {v: f"{folder}/none" for v in values if v not in before})
             self._change(changed)
@@ -347,6 +347,11 @@ class CatalogTarget:
         self._retire({v: place for v, place in before.items() if v in values})
         return True
 
+    def add_partition(self, value: str, folder: str) -> None:
+        """Make a folder of files a partition, in one catalog change; nothing happens if there is one of that value."""
+        with self.alone():
+            self._add_partitions(self.name, {value: folder})
+
     def _discard(self, folder: str) -> None:
         """Delete the folder of a load that was not published."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -388,7 +393,7 @@ class CatalogTarget:
             return 0
         with self.alone():
             limit = f"{dt.datetime.now(dt.timezone.utc) - age:%Y-%m-%d %H:%M:%S} ~"
-            old, in_use = self.spark.table(self.replaced()), set(self._partitions(self.name).values())
+            old, in_use = self.spark.table(self.replaced()), set(self.partitions(self.name).values())
             listed, path = self._listed(self.replaced()), self.spark._jvm.org.apache.hadoop.fs.Path
             gone = []
             for entry in (listed.apply(i) for i in range(listed.size())):
@@ -404,7 +409,7 @@ class CatalogTarget:
 
     def unused_files(self) -> int:
         """Data files stored for the table that are neither its content nor that of the table of replaced rows: what a killed load left."""
-        place, stored = self._location(), set()
+        place, stored = self.folder(), set()
         for folder in (place, f"{place}/_loads/*"):
             with contextlib.suppress(AnalysisException):  # there is no folder of loads yet
                 files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folder)
@@ -448,11 +453,11 @@ class CatalogTarget:
     def _folders(self, table: str) -> dict[str | None, str]:
         """The last part of each partition's folder; none without partitions."""
         partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(table))
-        return {v: place.rsplit("/", 1)[1] for v, place in self._partitions(table).items()} if partitioned else {}
+        return {v: place.rsplit("/", 1)[1] for v, place in self.partitions(table).items()} if partitioned else {}
 
     def _settle(self, folders: dict[str | None, str]) -> None:
         """Look for the partitions of a renamed table below its present folder; not every catalog does so by itself, or right."""
-        place = self._location()
+        place = self.folder()
         move = lambda v: self._alter(f"{self._spec(v)} SET LOCATION {sql_string(f'{place}/{folders[v]}')}")
         # catalog calls wait for the catalog, so several run at once
         with ThreadPoolExecutor(16) as pool:
@@ -463,7 +468,7 @@ class CatalogTarget:
         with self.alone():
             if partition is None:
                 self.spark.sql(f"TRUNCATE TABLE {quote(self.name)}")
-            elif partition in self._partitions(self.name):
+            elif partition in self.partitions(self.name):
                 self.spark.sql(f"TRUNCATE TABLE {quote(self.name)} {self._spec(partition)}")
 
     def replace(self, df: DataFrame) -> None:
