@@ -290,9 +290,13 @@ def benchmark_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that have no benchmark item."""
-    found = keep(benchmark_leaks(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("_leak_id")).distinct(), "leaks")
-    return docs.join(found, F.col(id_col).cast("long").eqNullSafe(F.col("_leak_id")), "left_anti")
+    """The documents that have no benchmark item.
+
+    A row is known by its id and text together, so a leak takes no other row with it that has the same id, or none either.
+    """
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    found = keep(benchmark_leaks(docs.select(key.alias("_leak_key"), F.col(text_col)), benchmark, "_leak_key", text_col).select(F.col("doc_id").alias("_leak")).distinct(), "leaks")
+    return docs.join(found, key == F.col("_leak"), "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def mix_sources(
         return table.join(renamed, [F.col(n).eqNullSafe(F.col(f"{n}_p")) for n in names]).drop(*[f"{n}_p" for n in names])
 
     # the order of the last, partial epoch; its upper bits cut each leaf into 4,096 slices
-    order = lambda k: F.xxhash64(F.lit(seed), F.col("whole"), k)
+    order = lambda k, whole="whole": F.xxhash64(F.lit(seed), F.col(whole), k)
     ordered = of_plan(rows, plan).where("rest > 0").withColumn("place", order(F.col("key"))).withColumn("slice", F.shiftright("place", 52))
     slices = ordered.groupBy(*names, "slice").agg(F.sum("words").alias("words"), F.first("rest").alias("rest"))
     upto = F.sum("words").over(Window.partitionBy(*names).orderBy("slice"))
@@ -137,8 +137,9 @@ def mix_sources(
     full = keep(full, "mix-cuts")
 
     docs = docs.drop(epoch_name)
-    chosen = of_plan(docs.withColumns(paths), full)
-    epochs = F.col("whole") + F.when(order(key) <= F.col("cut"), 1).otherwise(0)
+    # the documents may have columns of the same names
+    chosen = of_plan(docs.withColumns(paths), full.withColumnsRenamed({"whole": "_mix_whole", "cut": "_mix_cut"}))
+    epochs = F.col("_mix_whole") + F.when(order(key, "_mix_whole") <= F.col("_mix_cut"), 1).otherwise(0)
     return chosen.where(epochs > 0).select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(0), epochs - 1)).alias(epoch_name))
 
 

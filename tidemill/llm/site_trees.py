@@ -5,7 +5,8 @@ of tags and classes are one node of the site's tree.  A node whose content
 hardly varies over the site's pages has low importance, measured by the entropy
 of its contents.  Nodes that HTML or their class name sets apart from the article,
 such as menus and forms, have none.  Each page's text is what remains when the
-branches of low importance are removed.
+branches of low importance are removed.  The element that is the article, and what
+lies in it, is never judged by how often it is repeated: sites also copy articles.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from tidemill.tables import read_table
 
 #: Importance runs from 0 (the same on every page) to 1 (different on every page).
 LEAST_IMPORTANCE = 0.3
-#: A node must be on this many pages of a site before its content can count as repeated.
-LEAST_PAGES = 10
+#: A node must be on this many different pages of a site before its content can count as repeated.
+LEAST_PAGES = 3
+#: Parts that the pages of each site are dealt into, so that no task has to take a whole site.
+SALTS = 64
 
 #: Elements whose content is never read.
 RAW = "script|style|noscript|template|textarea|iframe|svg|object|select|title"
@@ -39,6 +42,8 @@ APART_NAMES = {
 }
 #: Elements that names never set apart.
 WHOLE = {"html", "body", "main", "article"}
+#: Such an element, or one around it, is never removed because it is repeated.
+_KEPT = re.compile(r"/(?:main|article|body|html)(?=[/\[]|$)")
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
     "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
@@ -48,7 +53,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
 
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAME = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -100,10 +105,10 @@ def text_nodes(source: str) -> list[tuple[str, str]]:
                 if stack[i][0] not in INLINE:
                     break
         path, apart, names_around = place()
+        names = " ".join(value.strip("\"'") for _, value in _NAME.findall(tag[4] or "")).lower()
         if name in INLINE:
-            stack.append((name, path, apart, names_around))
+            stack.append((name, path, apart or bool(APART_NAMES & set(re.split(r"[^a-z]+", names))), names_around))
             continue
-        names = " ".join(value.strip("\"'") for _, value in _NAME.findall(tag[4] or "")).lower()
         apart = apart or name in APART
         if name == "main" and not apart:
             has_main = True
@@ -126,28 +131,35 @@ def text_nodes(source: str) -> list[tuple[str, str]]:
 
 
 def _branches(path: str) -> Iterator[str]:
-    """The path and those of its ancestors."""
-    end = len(path)
-    while end > 0:
+    """The path and those of its ancestors, as far as they may be removed: nothing in an article, nor around the whole page."""
+    kept = list(_KEPT.finditer(path))
+    if any(m[0] in ("/main", "/article") for m in kept):
+        return
+    end, least = len(path), kept[-1].end() if kept else 0
+    while end > least:
         yield path[:end]
         end = path.rfind("/", 0, end)
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and branch, a checksum of the branch's text."""
+    """For each page and branch, a checksum of the branch's text, and one of the whole page."""
     for batch in batches:
-        hosts, paths, sums = [], [], []
+        hosts, paths, sums, wholes = [], [], [], []
         for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             page: dict[str, int] = {}
+            whole = 0
             for path, piece in text_nodes(source or ""):
                 if piece != " " and (words := piece.split()):
                     data = " ".join(words).encode("utf-8", "surrogatepass")
+                    whole = zlib.crc32(data, whole)
                     for branch in _branches(path):
                         page[branch] = zlib.crc32(data, page.get(branch, 0))
             hosts += [host] * len(page)
             paths += page
             sums += page.values()
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sums, pa.int64())], names=["host", "path", "content"])
+            wholes += [whole] * len(page)
+        columns = [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sums, pa.int64()), pa.array(wholes, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "content", "page"])
 
 
 def _host(url: str):
@@ -157,7 +169,9 @@ def _host(url: str):
 def repeated_branches(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``host, branches``: for each site the branches of its tree that have low importance."""
     contents = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")).where("host != ''")
-    counted = contents.mapInArrow(_contents, "host string, path string, content long").groupBy("host", "path", "content").count()
+    # copies of a page count once
+    different = contents.mapInArrow(_contents, "host string, path string, content long, page long").distinct()
+    counted = different.groupBy("host", "path", "content").count()
     nodes = counted.groupBy("host", "path").agg(F.sum("count").alias("pages"), F.sum(F.expr("count * ln(count)")).alias("same"))
     # the entropy of the contents' shares over its largest value, ln(pages)
     importance = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
@@ -172,8 +186,11 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     without a host are judged without a site.  An existing column of the new name is replaced.
     """
     pages = pages.drop(name)
-    low = repeated_branches(pages, url_col, html_col).select(F.col("host").alias("_site"), F.col("branches").alias("_branches"))
-    joined = pages.join(low, _host(url_col) == F.col("_site"), "left").drop("_site")
+    low = repeated_branches(pages, url_col, html_col).select(
+        F.col("host").alias("_site"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.col("branches").alias("_branches")
+    )
+    salt = F.pmod(F.xxhash64(url_col, F.length(html_col)), F.lit(SALTS))
+    joined = pages.join(low, (_host(url_col) == F.col("_site")) & (salt == F.col("_salt")), "left").drop("_site", "_salt")
     schema = StructType([*pages.schema.fields, StructField(name, StringType())])
     at = pages.columns.index(html_col)
 

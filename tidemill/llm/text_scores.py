@@ -34,6 +34,8 @@ STATE_BITS = 21
 PRIOR = 1000.0
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 1 << 25
+#: Bytes of text that are read at once within a block.
+READ_BYTES = 1 << 19
 #: Bytes of text whose words are counted before they leave a task.
 COUNTED_BYTES = 1 << 22
 #: Stands for the end of a text.  It also precedes the first word of one.
@@ -109,26 +111,29 @@ def fit_states(training: DataFrame) -> States:
 
 def _runs(states: States, docs: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     """A block's documents a few at a time: tokens, each document's first one, their steps, and which of them the model learns from."""
-    learnt, first = ~docs["held_out"].to_numpy(), 0
-    for block in blocks(docs["text"]):
-        words, firsts = tokens(block)
-        yield words, firsts, *states.steps(words, firsts), np.repeat(learnt[first : first + block.rows], np.diff(firsts))
-        first += block.rows
+    for batch in docs.select(["text", "held_out"]).to_batches():
+        learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        for block in blocks(batch.column("text"), READ_BYTES):
+            words, firsts = tokens(block)
+            yield words, firsts, *states.steps(words, firsts), np.repeat(learnt[block.first : block.first + block.rows], np.diff(firsts))
 
 
 def _arcs(states: States, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of the arcs that a block may take, with their counts in its own training texts."""
-    wanted, counted = [], []
+    found = []
     for words, _, number, _, pairs, learnt in _runs(states, docs):
         rare = number == 0
-        keys = np.concatenate([_own_key(words[rare]), pairs])
-        wanted.append(np.unique(keys))
-        counted.append(np.unique(keys[np.concatenate([learnt[rare], learnt])], return_counts=True))
-    keys = np.unique(np.concatenate(wanted))
-    n = np.zeros(len(keys), np.int64)
-    for own, times in counted:
-        n[np.searchsorted(keys, own)] += times
-    return keys, n
+        wanted = np.concatenate([_own_key(words[rare]), pairs])
+        keys = np.unique(wanted)
+        own, times = np.unique(wanted[np.concatenate([learnt[rare], learnt])], return_counts=True)
+        n = np.zeros(len(keys), np.int32)
+        n[np.searchsorted(keys, own)] = times
+        found.append((keys, n))
+    keys = np.unique(np.concatenate([own for own, _ in found]))
+    total = np.zeros(len(keys), np.int64)
+    for own, n in found:
+        total[np.searchsorted(keys, own)] += n
+    return keys, total
 
 
 def _requests(states: States):
@@ -152,7 +157,8 @@ def _traverse(states: States, id_col: str):
         if not docs.num_rows:
             return pa.table([docs["id"], docs["held_out"], *[pa.array([], t) for t in (pa.int64(),) * 3 + (pa.float64(),) * 2]], names=schema)
         keys, totals = _arcs(states, docs)
-        totals[np.searchsorted(keys, elsewhere["key"].to_numpy())] += elsewhere["n"].to_numpy()
+        for batch in elsewhere.to_batches():
+            totals[np.searchsorted(keys, batch.column("key").to_numpy())] += batch.column("n").to_numpy()
         found = []
         for words, firsts, number, state, pairs, _ in _runs(states, docs):
             rare = np.flatnonzero(number == 0)
