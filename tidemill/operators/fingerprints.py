@@ -38,12 +38,12 @@ def row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns])
 
 
-def bucket_fingerprints(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """``bucket, n`` and four sums of halves of the hashes, which cannot overflow below two billion rows in a bucket."""
-    hashed = df.select(row_hash(df, 1).alias("x"), row_hash(df, 2).alias("y"))
+def bucket_fingerprints(df: DataFrame, bucket: Column) -> DataFrame:
+    """For each bucket: ``bucket, n`` and four sums of halves of the hashes, which cannot overflow below two billion rows in a bucket."""
+    hashed = df.select(bucket.alias("bucket"), row_hash(df, 1).alias("x"), row_hash(df, 2).alias("y"))
     low = lambda c: F.col(c).bitwiseAND(0xFFFFFFFF)
     halves = (low("x"), F.shiftrightunsigned("x", 32), low("y"), F.shiftrightunsigned("y", 32))
-    return hashed.groupBy(F.pmod("x", F.lit(buckets)).alias("bucket")).agg(
+    return hashed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(half).alias(name) for name, half in zip(_HALVES, halves)]
     )
 
@@ -54,11 +54,12 @@ def compare_tables(source: DataFrame, target: DataFrame, buckets: int = BUCKETS)
     Both sides need the same column names; their order does not matter.
     """
     target = target.select(*[f"`{c}`" for c in source.columns])
-    sides = [{r.bucket: r for r in bucket_fingerprints(side, buckets).collect()} for side in (source, target)]  # a row for each bucket
+    bucket = lambda df: F.pmod(row_hash(df, 1), F.lit(buckets))
+    sides = [{r.bucket: r for r in bucket_fingerprints(side, bucket(side)).collect()} for side in (source, target)]  # a row for each bucket
     counts = [sum(r.n for r in side.values()) for side in sides]
     differing = [b for b in sides[0].keys() | sides[1].keys() if sides[0].get(b) != sides[1].get(b)]
     if not differing:
         return Comparison(*counts, 0, 0)
-    within = lambda df: df.where(F.pmod(row_hash(df, 1), F.lit(buckets)).isin(differing))
+    within = lambda df: df.where(bucket(df).isin(differing))
     found = reconciliation(within(source), within(target), source.columns).first()
     return Comparison(*counts, found.missing, found.extra)

@@ -24,7 +24,7 @@ import re
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -220,10 +220,10 @@ class CatalogTarget:
             else:
                 self._exchange(lambda name: self.write_like(name, rows))
 
-    def overwrite_named_partitions_from(self, staged_table: str) -> None:
-        """Replace exactly the partitions the staged rows name."""
+    def overwrite_named_partitions_from(self, staged_table: str, also: Iterable[str] = ()) -> None:
+        """Replace exactly the partitions the staged rows name, and those in ``also``, which become empty without rows."""
         with self.alone():
-            self._publish(self.spark.table(staged_table))
+            self._publish(self.spark.table(staged_table), lambda: set(also))
 
     def insert_from(self, staged: Staged) -> None:
         """Append the staged rows.
