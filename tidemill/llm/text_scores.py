@@ -33,11 +33,11 @@ STATE_BITS = 21
 #: Weight of the root's distribution against a state's own counts, in tokens.
 PRIOR = 1000.0
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 3 << 23
 #: Bytes of text that are read at once within a block.
 READ_BYTES = 1 << 19
 #: Bytes of text whose words are counted before they leave a task.
-COUNTED_BYTES = 1 << 22
+COUNTED_BYTES = 1 << 23
 #: Stands for the end of a text.  It also precedes the first word of one.
 END = np.uint64(0x5E0F7E87)
 
@@ -88,11 +88,32 @@ def _own_key(words: np.ndarray) -> np.ndarray:
     return (words | np.uint64(1 << 63)).view(np.int64)
 
 
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of several runs with their summed counts."""
+    keys = np.unique(np.concatenate([own for own, _ in found]))
+    total = np.zeros(len(keys), np.int64)
+    for own, n in found:
+        total[np.searchsorted(keys, own)] += n
+    return keys, total
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found, read = [], 0
+
+    def counted() -> pa.RecordBatch:
+        words, n = _merged(found)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
     for batch in batches:
-        for block in blocks(batch.column("text"), COUNTED_BYTES):
-            words, counts = np.unique(tokens(block)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+        for block in blocks(batch.column("text"), READ_BYTES):
+            words, n = np.unique(tokens(block)[0], return_counts=True)
+            found.append((words, n.astype(np.int32)))
+            read += len(block.data)
+            if read >= COUNTED_BYTES:
+                yield counted()
+                found, read = [], 0
+    if found:
+        yield counted()
 
 
 def fit_states(training: DataFrame) -> States:
@@ -129,11 +150,7 @@ def _arcs(states: States, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         n = np.zeros(len(keys), np.int32)
         n[np.searchsorted(keys, own)] = times
         found.append((keys, n))
-    keys = np.unique(np.concatenate([own for own, _ in found]))
-    total = np.zeros(len(keys), np.int64)
-    for own, n in found:
-        total[np.searchsorted(keys, own)] += n
-    return keys, total
+    return _merged(found)
 
 
 def _requests(states: States):
