@@ -1,7 +1,7 @@
 """Preparation of the documents for training: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage reads what its predecessor wrote, so a failed run can start again from
-any stage's table.
+Each stage reads what its predecessor wrote, so the loss of an executor costs at
+most the stage at work.
 """
 
 from __future__ import annotations
