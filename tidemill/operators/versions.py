@@ -7,8 +7,6 @@ the same ``update_time`` are copies of each other.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,3 @@ def split_at(df: DataFrame, cutoff: str, version: str = "update_time") -> tuple[
     """Rows at or before the cut-off, and rows after it."""
     ts = F.lit(cutoff).cast("timestamp_ntz")
     return df.where(F.col(version) <= ts), df.where(F.col(version) > ts)
-
-
-def upsert_cutoff() -> dt.datetime:
-    return dt.datetime.fromisoformat(UPSERT_CUTOFF)
