@@ -1,252 +1,160 @@
 """Document quality by the perplexity of a word model trained on trusted text.
 
 The model is an interpolated bigram model with modified Kneser-Ney discounts over
-the most frequent words; rarer words, and those seen once, are one unknown word.  The logarithm of
-a bigram's probability is the sum of a part that follows from its two words
-alone, which fits in two small tables, and a correction that only bigrams of the
-trusted text have.  So scoring is one join of the documents' bigrams with the
-corrections, by shards of the bigrams, and a sum for each document.
+every word of the trusted text.  The logarithm of a word's probability after
+another is a sum of up to four values: one for any word at all, one that the word
+adds, one that its predecessor adds, and one that the two add together.  The last
+three are the model's terms, kept in one table.  So a document's score is a join
+of its terms with that table, summed by document.  Terms that make up a large
+share of the trusted text are looked up where the document is read; there can
+only be a bounded number of them, and without them the join has few hot keys.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.store import keep
-from tidemill.llm.words import blocks, hash_words
+from tidemill.llm.words import Words, blocks, hash_words
 from tidemill.tables import read_table
 
-#: Word numbers fit in 16 bits; 0 is the unknown word.
-VOCABULARY = (1 << 16) - 1
 #: Documents above this quantile of their language's trusted documents are rejected.
 QUANTILE = 0.995
 #: One trusted document in this many only sets the threshold, because the model knows those it was trained on too well.
 HELD_OUT = 5
-#: Up to so many trusted ids are sent to all executors; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
-#: Bigrams of the model that one more shard is made for, and shards of the smallest model.
-PAIRS_A_SHARD = 1 << 20
-SHARDS = 8
+#: A term is frequent if it makes up at least one in this many; so there are at most three times as many frequent terms.
+FREQUENT = 1 << 18
+#: Stands before the first word of a text.
+START = 0x5851F42D4C957F2D
 
 
 @dataclass
 class WordModel:
-    """Hashes of the vocabulary (sorted) with their numbers, and for each number its log-probability and log back-off weight.
+    """``unseen`` is the log-probability of a word that the trusted text lacks; ``terms`` has columns ``term, value, frequent``."""
 
-    ``after_unknown`` and ``before_unknown`` are the corrections of bigrams with the unknown word.
-    """
-
-    hashes: np.ndarray
-    numbers: np.ndarray
-    single: np.ndarray
-    backoff: np.ndarray
-    after_unknown: np.ndarray
-    before_unknown: np.ndarray
+    unseen: float
+    terms: DataFrame
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch.column("text"), 8 << 20):
-            words, counts = np.unique(hash_words(block).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+def _neighbours(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's predecessor in its text, and the term of the two."""
+    before = np.roll(words.hashes, 1)
+    firsts = words.firsts[:-1]
+    before[firsts[firsts < len(before)]] = START
+    return before, ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ words.hashes
 
 
-def _number(hashes: np.ndarray, known: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(hashes), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return np.where(known[at] == hashes, numbers[at], 0)
+def _pair_term(v: str, w: str) -> Column:
+    """The same term as ``_neighbours`` gives."""
+    return F.shiftleft(v, 1).bitwiseOR(F.shiftrightunsigned(v, 63)).bitwiseXOR(F.col(w))
 
 
-def _pairs(batch: pa.RecordBatch, known: np.ndarray, numbers: np.ndarray, block_bytes: int):
-    """For each block: the block, word numbers, texts of the words, and where a word has a predecessor in its text."""
-    for block in blocks(batch.column("text"), block_bytes):
-        words = hash_words(block)
-        own, owner = _number(words.hashes, known, numbers), words.owner()
-        yield block, own, owner, np.flatnonzero(owner[1:] == owner[:-1]) + 1
-
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch.column("text"), 8 << 20):
+            words = hash_words(block)
+            before, pairs = _neighbours(words)
+            _, at, counts = np.unique(pairs, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[at].view(np.int64)), pa.array(words.hashes[at].view(np.int64)), pa.array(counts)], names=["v", "w", "n"]
+            )
 
-def fit_words(trusted: DataFrame) -> tuple[WordModel, DataFrame]:
-    """The model's small tables, and the corrections ``pair, correction`` of bigrams of two known words."""
-    counted = trusted.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = keep(counted, "word-counts")
-    top = counted.where("n > 1").orderBy(F.col("n").desc(), "word").limit(VOCABULARY).collect()  # at most VOCABULARY rows
-    types, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    hashes = np.array([r.word for r in top], dtype=np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    known, numbers = hashes[order], order + 1
-    size = len(top) + 1
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, own, _, later in _pairs(batch, known, numbers, 8 << 20):
-                pairs, counts = np.unique((own[later - 1] << 16) | own[later], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+def discounts(times: dict[int, int]) -> list[float]:
+    """What is taken off counts of 1, 2, and 3 or more, given how many things were counted once, twice, three and four times.
 
-    pairs = keep(trusted.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
-    times = dict(pairs.where("n <= 4").groupBy("n").count().collect())
+    Where too few were counted for the formula, a discount stays between 0.1 and just below its count.
+    """
     n1, n2, n3, n4 = (max(times.get(i, 0), 1) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
-    discount = [0.0] + [min(max(d, 0.1), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-
-    def table(rows: DataFrame, columns: int) -> np.ndarray:
-        out = np.zeros((columns, size))
-        for row in rows.collect():  # at most one row for each word of the vocabulary
-            out[:, row[0]] = row[1:]
-        return out
-
-    first, second = F.shiftright("pair", 16), F.col("pair").bitwiseAND(0xFFFF)
-    held = F.element_at(F.array(*map(F.lit, discount[1:])), F.least("n", F.lit(3)).cast("int"))
-    total, freed = table(pairs.groupBy(first.alias("w")).agg(F.sum("n"), F.sum(held)), 2)
-    (before,) = table(pairs.groupBy(second.alias("w")).agg(F.count("*")), 1)
-    backoff = np.where(total > 0, freed / np.maximum(total, 1), 1.0)
-    # unseen words share what the discount of continuation counts leaves, evenly
-    single = (np.maximum(before - discount[1], 0) + discount[1] * np.count_nonzero(before) / size) / max(before.sum(), 1)
-    single = np.maximum(single / max(single.sum(), 1e-300), 1e-12) if before.sum() else np.full(size, 1 / size)
-
-    correction = lambda n, v, w: np.log1p((n - np.array(discount)[np.minimum(n, 3).astype(int)]) / (total[v] * backoff[v] * single[w]))
-    after, before_unknown = np.zeros(size), np.zeros(size)
-    for pair, n in pairs.where((first == 0) | (second == 0)).collect():  # at most two rows for each word
-        v, w = pair >> 16, pair & 0xFFFF
-        (after if v == 0 else before_unknown)[w if v == 0 else v] = correction(np.float64(n), v, w)
-    log_single, log_backoff = np.log(single), np.log(np.maximum(backoff, 1e-12))
-    # one unknown word stands for many
-    unknown_types = max(types - len(top), 1)
-    log_single_scored = log_single.copy()
-    log_single_scored[0] -= np.log(unknown_types)
-    model = WordModel(known, numbers, log_single_scored, log_backoff, after, before_unknown)
-
-    words = trusted.sparkSession.createDataFrame(
-        [(i, float(total[i] * backoff[i]), float(single[i])) for i in range(size)], "w int, room double, share double"
+    return [min(max(d, 0.1), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+
+
+def _taken(count: str, off: list[float]) -> Column:
+    return F.when(F.col(count) == 1, off[0]).when(F.col(count) == 2, off[1]).otherwise(off[2])
+
+
+def fit_words(trusted: DataFrame) -> WordModel:
+    """Learn from the column ``text``; nulls are empty texts.  Without any word, every word has probability one."""
+    pairs = keep(trusted.mapInArrow(_count_pairs, "v long, w long, n long").groupBy("v", "w").agg(F.sum("n").alias("n")), "pair-counts")
+    after = discounts(dict(pairs.where("n <= 4").groupBy("n").count().collect()))
+    words = pairs.groupBy("w").agg(F.count("*").alias("places"), F.sum("n").alias("uses"))
+    by_places = words.groupBy(F.least("places", F.lit(5)).alias("places")).agg(F.count("*"), F.sum("places"), F.sum("uses")).collect()  # five rows
+    if not by_places:
+        return WordModel(0.0, trusted.sparkSession.createDataFrame([], "term long, value float, frequent boolean"))
+    types, kinds, tokens = (sum(row[i] for row in by_places) for i in (1, 2, 3))
+    times = {row[0]: row[1] for row in by_places}
+    alone = discounts(times)
+    left = sum(times.get(i, 0) * alone[min(i, 3) - 1] for i in range(1, 6)) / kinds
+    unseen = left / (types + 1)
+
+    words = words.select("w", "uses", ((F.col("places") - _taken("places", alone)) / kinds + unseen).alias("share"))
+    contexts = pairs.groupBy("v").agg(F.sum("n").alias("total"), F.sum(_taken("n", after)).alias("freed"))
+    together = pairs.join(contexts, "v").join(words, "w")
+    term = lambda df, key, value, uses: df.select(
+        key.alias("term"), value.cast("float").alias("value"), (F.col(uses) * FREQUENT >= tokens).alias("frequent")
     )
-    a, b = words.select(F.col("w").alias("v"), "room"), words.select("w", "share")
-    kept = pairs.where((first > 0) & (second > 0)).withColumn("v", first.cast("int")).withColumn("w", second.cast("int"))
-    corrections = (
-        kept.join(F.broadcast(a), "v").join(F.broadcast(b), "w")
-        .select("pair", F.log1p((F.col("n") - held) / (F.col("room") * F.col("share"))).alias("correction"))
+    terms = (
+        term(words, F.col("w"), F.log(F.col("share") / unseen), "uses")
+        .unionAll(term(contexts, F.bitwise_not("v"), F.log(F.col("freed") / F.col("total")), "total"))
+        .unionAll(term(together, _pair_term("v", "w"), F.log1p((F.col("n") - _taken("n", after)) / (F.col("freed") * F.col("share"))), "n"))
     )
-    return model, keep(corrections, "corrections")
-
-
-def _shard(pair, shards: int):
-    """The shard of a bigram, for numpy arrays and Spark columns alike: the middle bits of a product, so that neighbours part."""
-    mixed = pair * 73244475
-    if isinstance(mixed, np.ndarray):
-        return (mixed & 0xFFFFFFFF) // 256 % shards
-    return F.floor(mixed.bitwiseAND(0xFFFFFFFF) / 256).cast("long") % shards
-
+    return WordModel(math.log(unseen), keep(terms, "terms"))
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of 32-bit numbers, compressed byte by byte of their places; small numbers take little room."""
-    places = np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
-    return pa.compress(np.ascontiguousarray(places).tobytes(), codec="zstd", asbytes=True)
 
-
-def _unpack(packed: bytes, columns: int, length: int) -> np.ndarray:
-    places = np.frombuffer(pa.decompress(packed, columns * length * 4, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(places.reshape(columns, 4, length).transpose(0, 2, 1)).view("<u4").reshape(columns, length).astype(np.int64)
-
-
-#: ``row`` is a bigram for a correction, a document's row for the document itself and the first row of a run of documents for their packed bigrams.
-MEETING = "shard int, kind int, row long, value double, n long, doc_id long, lang string, packed binary"
-CORRECTION, DOCUMENT, BIGRAMS = range(3)
-
-
-def _add_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One shard: its corrections come first and stay in memory, then documents pass and packed bigrams become sums for each document."""
-    pairs, values = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for batch in batches:
-        kind = batch.column("kind").to_numpy()
-        row, value, n = (batch.column(name) for name in ("row", "value", "n"))
-        model = np.flatnonzero(kind == CORRECTION)
-        if len(model):
-            pairs.append(row.take(pa.array(model)).to_numpy())
-            values.append(value.take(pa.array(model)).to_numpy())
-        own = batch.filter(pa.array(kind == DOCUMENT))
-        if own.num_rows:
-            yield own.select(["row", "value", "n", "doc_id", "lang"])
-        for i in np.flatnonzero(kind == BIGRAMS):
-            if len(pairs) > 1:
-                pairs, values = [np.concatenate(pairs)], [np.concatenate(values)]
-                order = np.argsort(pairs[0])
-                pairs, values = [pairs[0][order]], [values[0][order]]
-            if not len(pairs[0]):
-                continue
-            steps, owner, times = _unpack(batch.column("packed")[i].as_py(), 3, n[i].as_py())
-            pair = np.cumsum(steps)
-            at = np.minimum(np.searchsorted(pairs[0], pair), len(pairs[0]) - 1)
-            sums = np.bincount(owner, np.where(pairs[0][at] == pair, values[0][at], 0.0) * times)
-            some = np.flatnonzero(sums)
-            none = lambda type_: pa.nulls(len(some), type_)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[i].as_py() + some), pa.array(sums[some]), none(pa.int64()), none(pa.int64()), none(pa.string())],
-                names=["row", "value", "n", "doc_id", "lang"],
-            )
-
-
-def score_words(docs: DataFrame, model: WordModel, corrections: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per document: ``doc_id, lang, n_words, perplexity`` (null without words).
-
-    Bigrams and corrections meet in shards, whose number grows with the model.
-    The bigrams of a run of documents travel as one packed row for each shard,
-    which takes a fraction of the room of one row for each bigram.
-    """
-    shards = SHARDS + corrections.count() // PAIRS_A_SHARD
+def score_words(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """One row per document: ``doc_id, lang, n_words, perplexity`` (null without words)."""
+    frequent = model.terms.where("frequent").select("term", "value").toArrow()  # at most 3 * FREQUENT rows
+    known, values = (frequent.column(name).to_numpy() for name in ("term", "value"))
+    order = np.argsort(known)
+    # the last entry stands for all terms beyond the largest
+    known, values = np.append(known[order], np.iinfo(np.int64).max), np.append(values[order], np.nan).astype(np.float64)
+    unseen = model.unseen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            for block, own, owner, later in _pairs(batch, model.hashes, model.numbers, 4 << 20):
-                v, w = own[later - 1], own[later]
-                base = model.single[own]
-                base[later] += model.backoff[v] + np.where(v == 0, model.after_unknown[w], np.where(w == 0, model.before_unknown[v], 0.0))
-                here, count = slice(block.first, block.first + block.rows), block.rows
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array((rows[here] % shards).astype(np.int32)), pa.array(np.full(count, DOCUMENT, np.int32)), pa.array(rows[here]),
-                        pa.array(np.bincount(owner, base, count)), pa.array(np.bincount(owner, minlength=count)),
-                        batch.column("doc_id").slice(block.first, count), batch.column("lang").slice(block.first, count), pa.nulls(count, pa.binary()),
-                    ],
-                    names=names,
-                )
-                both = (v > 0) & (w > 0)
-                keys = (v[both] << 16 | w[both]).astype(np.uint64) << np.uint64(32) | owner[later][both].astype(np.uint64)
-                keys, times = np.unique(keys, return_counts=True)
-                pair, member = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                shard = _shard(pair, shards)
-                order = np.argsort(shard, kind="stable")
-                found, starts = np.unique(shard[order], return_index=True)
-                parts = np.split(order, starts[1:]) if len(found) else []
-                packed = [_pack(np.diff(pair[part], prepend=0), member[part], times[part]) for part in parts]
-                count = len(parts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(found.astype(np.int32)), pa.array(np.full(count, BIGRAMS, np.int32)), pa.array(np.full(count, rows[block.first])),
-                        pa.nulls(count, pa.float64()), pa.array([len(part) for part in parts], pa.int64()),
-                        pa.nulls(count, pa.int64()), pa.nulls(count, pa.string()), pa.array(packed, pa.binary()),
-                    ],
-                    names=names,
-                )
-
-    names = [column.split()[0] for column in MEETING.split(", ")]
+            for block in blocks(batch.column("text"), 2 << 20):
+                words, here = hash_words(block), slice(block.first, block.first + block.rows)
+                before, pairs = _neighbours(words)
+                owner, n_words = words.owner(), np.diff(words.firsts)
+                log = n_words * unseen
+                for terms in (words.hashes, ~before, pairs):
+                    terms = terms.view(np.int64)
+                    at = np.searchsorted(known, terms)
+                    value = np.where(known[at] == terms, values[at], np.nan)
+                    rare = np.isnan(value)
+                    log += np.bincount(owner, np.where(rare, 0.0, value), block.rows)
+                    none = pa.nulls(int(rare.sum()), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(rows[here][owner[rare]]), pa.array(terms[rare]), none.cast(pa.float64()), none, none, none], names=names
+                    )
+                ids, langs = (batch.column(name).slice(block.first, block.rows) for name in ("doc_id", "lang_key"))
+                yield pa.RecordBatch.from_arrays([pa.array(rows[here]), pa.array(rows[here]), pa.array(log), pa.array(n_words), ids, langs], names=names)
+
+    names = ["row", "term", "log", "n_words", "doc_id", "lang_key"]
+    language = F.col(lang_col).cast("string").alias("lang")
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-        F.col(lang_col).cast("string").alias("lang"),
+        F.xxhash64(language).alias("lang_key"),
+    )
+    # a document's own row has a log and needs no term; its number in the term's place spreads such rows
+    found = texts.mapInArrow(run, "row long, term long, log double, n_words long, doc_id long, lang_key long")
+    found = found.join(model.terms.where("NOT frequent").select("term", "value"), "term", "left")
+    sums = found.groupBy("row").agg(
+        F.sum(F.coalesce("log", "value")).alias("log"), F.max("n_words").alias("n_words"), F.max("doc_id").alias("doc_id"), F.max("lang_key").alias("lang_key")
     )
-    known = corrections.select(
-        _shard(F.col("pair"), shards).cast("int").alias("shard"), F.lit(CORRECTION).alias("kind"), F.col("pair").alias("row"), F.col("correction").cast("float").cast("double").alias("value")  # half the digits, which compress to half the room
+    languages = docs.select(language).distinct().select("lang", F.xxhash64("lang").alias("lang_key"))
+    return sums.join(languages, "lang_key").select(
+        "doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-F.col("log") / F.col("n_words"))).alias("perplexity")
     )
-    met = texts.mapInArrow(run, MEETING).unionByName(known, allowMissingColumns=True)
-    met = met.repartitionById(shards, F.col("shard")).sortWithinPartitions("kind")
-    scored = met.mapInArrow(_add_corrections, "row long, value double, n long, doc_id long, lang string")
-    sums = scored.groupBy("row").agg(F.sum("value").alias("log"), F.max("n").alias("n_words"), F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"))
-    return sums.select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-F.col("log") / F.col("n_words"))).alias("perplexity"))
 
 
 def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -258,13 +166,10 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     document with words is kept.  Null languages are a language.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    small = ids.count() <= BROADCAST_IDS
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    learnt = ids.where(~held_out)
-    trusted = docs.join(F.broadcast(learnt) if small else learnt, "doc_id", "left_semi").select("text")
-    model, corrections = fit_words(trusted)
-    scores = keep(score_words(docs, model, corrections), "perplexity")
-    own = scores.where(held_out).join(F.broadcast(ids) if small else ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
+    model = fit_words(docs.join(ids.where(~held_out), "doc_id", "left_semi").select("text"))
+    scores = keep(score_words(docs, model), "perplexity")
+    own = scores.where(held_out).join(ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     top = F.percentile_approx("perplexity", quantile, 10_000)
     overall = own.agg(top.alias("limit")).first()[0]
     limits = own.groupBy("lang").agg(top.alias("limit")).select(F.col("lang").alias("_lang"), "limit")
