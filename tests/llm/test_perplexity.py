@@ -36,7 +36,7 @@ def test_equals_plain_kneser_ney(spark, monkeypatch):
     probability, places = plain_model(trusted)
     assert sum(probability("the", w) for w in places) + probability("the", "unseen") == pytest.approx(1)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "CAST(NULL AS STRING) AS lang")
-    for frequent in (1, 50, 1 << 18):  # none, some and all terms are looked up where the documents are read
+    for frequent in (1, 50, 1 << 20):  # none, some and all terms are looked up where the documents are read
         monkeypatch.setattr("tidemill.llm.perplexity.FREQUENT", frequent)
         found = {r.doc_id: r for r in score_words(docs, fit_words(spark.createDataFrame([(t,) for t in trusted], "text string"))).collect()}
         assert len(found) == len(texts)

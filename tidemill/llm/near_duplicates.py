@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import connected_components
-from tidemill.llm.store import keep
+from tidemill.llm.store import keep, keep_result
 from tidemill.llm.words import blocks, hash_words, mix, shingles
 from tidemill.tables import read_table
 
@@ -207,8 +207,8 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
     places = places.select("set_key", F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
     found = texts.join(places, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_hash") == F.col("at_hash")))
     sets = keep(
-        found.select("set_key", "text").mapInArrow(_set_batches(shingle_words), "set_key binary, shingles array<long>")
-        .dropDuplicates(["set_key"]),
+        found.select("set_key", "text").dropDuplicates(["set_key"])  # texts take less room on their way than their shingles
+        .mapInArrow(_set_batches(shingle_words), "set_key binary, shingles array<long>"),
         "shingle-sets",
     )
 
@@ -248,7 +248,7 @@ def near_duplicate_groups(
     component.  Rows that repeat an id are documents of their own with the same
     id.  An empty table gives an empty result.
     """
-    rows = keep(_grouped(docs, shingle_words, percent, id_col, text_col), "groups")
+    rows = keep_result(lambda: _grouped(docs, shingle_words, percent, id_col, text_col), "groups")
     lowest = rows.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min("doc_id").alias("lowest"))
     return rows.join(lowest, "group_key", "left").select(
         "doc_id",
@@ -264,7 +264,7 @@ def drop_near_duplicates(
 
     Rows without words are all kept.  Of rows that repeat both id and text one is left.
     """
-    rows = keep(_grouped(docs, shingle_words, percent, id_col, text_col), "groups")
+    rows = keep_result(lambda: _grouped(docs, shingle_words, percent, id_col, text_col), "groups")
     first = rows.where("group_key IS NOT NULL").groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
     )

@@ -3,8 +3,8 @@
 The model is an interpolated bigram model with modified Kneser-Ney discounts over
 every word of the trusted text.  The logarithm of a word's probability after
 another is a sum of up to four values: one for any word at all, one that the word
-adds, one that its predecessor adds, and one that the two add together.  The last
-three are the model's terms, kept in one table.  So a document's score is a join
+adds, one that its predecessor adds, and one that the two add together.  A word's
+two values go together unless it ends its text.  These are the model's terms, kept in one table.  So a document's score is a join
 of its terms with that table, summed by document.  Terms that make up a large
 share of the trusted text are looked up where the document is read; there can
 only be a bounded number of them, and without them the join has few hot keys.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.store import keep
+from tidemill.llm.store import keep, keep_result
 from tidemill.llm.words import Words, blocks, hash_words
 from tidemill.tables import read_table
 
@@ -30,16 +30,20 @@ QUANTILE = 0.995
 #: One trusted document in this many only sets the threshold, because the model knows those it was trained on too well.
 HELD_OUT = 5
 #: A term is frequent if it makes up at least one in this many; so there are at most three times as many frequent terms.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 #: Stands before the first word of a text.
 START = 0x5851F42D4C957F2D
 
 
 @dataclass
 class WordModel:
-    """``unseen`` is the log-probability of a word that the trusted text lacks; ``terms`` has columns ``term, value, frequent``."""
+    """``unseen`` is the log-probability of a word that the trusted text lacks, ``start`` what the beginning of a text adds.
+
+    ``terms`` has columns ``term, value, frequent``.
+    """
 
     unseen: float
+    start: float
     terms: DataFrame
 
 
@@ -88,7 +92,7 @@ def fit_words(trusted: DataFrame) -> WordModel:
     words = pairs.groupBy("w").agg(F.count("*").alias("places"), F.sum("n").alias("uses"))
     by_places = words.groupBy(F.least("places", F.lit(5)).alias("places")).agg(F.count("*"), F.sum("places"), F.sum("uses")).collect()  # five rows
     if not by_places:
-        return WordModel(0.0, trusted.sparkSession.createDataFrame([], "term long, value float, frequent boolean"))
+        return WordModel(0.0, 0.0, trusted.sparkSession.createDataFrame([], "term long, value float, frequent boolean"))
     types, kinds, tokens = (sum(row[i] for row in by_places) for i in (1, 2, 3))
     times = {row[0]: row[1] for row in by_places}
     alone = discounts(times)
@@ -97,16 +101,19 @@ def fit_words(trusted: DataFrame) -> WordModel:
 
     words = words.select("w", "uses", ((F.col("places") - _taken("places", alone)) / kinds + unseen).alias("share"))
     contexts = pairs.groupBy("v").agg(F.sum("n").alias("total"), F.sum(_taken("n", after)).alias("freed"))
-    together = pairs.join(contexts, "v").join(words, "w")
+    start = contexts.where(F.col("v") == START).select(F.log(F.col("freed") / F.col("total"))).first()[0]
+
     term = lambda df, key, value, uses: df.select(
         key.alias("term"), value.cast("float").alias("value"), (F.col(uses) * FREQUENT >= tokens).alias("frequent")
     )
+    own, before_others = F.log(F.col("share") / unseen), F.coalesce(F.log(F.col("freed") / F.col("total")), F.lit(0.0))
+    together = F.log1p((F.col("n") - _taken("n", after)) / (F.col("freed") * F.col("share")))
     terms = (
-        term(words, F.col("w"), F.log(F.col("share") / unseen), "uses")
-        .unionAll(term(contexts, F.bitwise_not("v"), F.log(F.col("freed") / F.col("total")), "total"))
-        .unionAll(term(together, _pair_term("v", "w"), F.log1p((F.col("n") - _taken("n", after)) / (F.col("freed") * F.col("share"))), "n"))
+        term(words.join(contexts, F.col("w") == F.col("v"), "left"), F.col("w"), own + before_others, "uses")
+        .unionAll(term(words, F.bitwise_not("w"), own, "uses"))
+        .unionAll(term(pairs.join(contexts, "v").join(words, "w"), _pair_term("v", "w"), together, "n"))
     )
-    return WordModel(math.log(unseen), keep(terms, "terms"))
+    return WordModel(math.log(unseen), start, keep(terms, "terms"))
 
 
 def score_words(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -116,17 +123,19 @@ def score_words(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_
     order = np.argsort(known)
     # the last entry stands for all terms beyond the largest
     known, values = np.append(known[order], np.iinfo(np.int64).max), np.append(values[order], np.nan).astype(np.float64)
-    unseen = model.unseen
+    unseen, start = model.unseen, model.start
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
             for block in blocks(batch.column("text"), 2 << 20):
                 words, here = hash_words(block), slice(block.first, block.first + block.rows)
-                before, pairs = _neighbours(words)
+                _, pairs = _neighbours(words)
                 owner, n_words = words.owner(), np.diff(words.firsts)
-                log = n_words * unseen
-                for terms in (words.hashes, ~before, pairs):
+                log = n_words * unseen + (n_words > 0) * start
+                single, last = words.hashes.copy(), words.firsts[1:][n_words > 0] - 1
+                single[last] = ~single[last]
+                for terms in (single, pairs):
                     terms = terms.view(np.int64)
                     at = np.searchsorted(known, terms)
                     value = np.where(known[at] == terms, values[at], np.nan)
@@ -167,8 +176,8 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     """
     ids = trusted_ids.select("doc_id").distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    model = fit_words(docs.join(ids.where(~held_out), "doc_id", "left_semi").select("text"))
-    scores = keep(score_words(docs, model), "perplexity")
+    trusted = docs.join(ids.where(~held_out), "doc_id", "left_semi").select("text")
+    scores = keep_result(lambda: score_words(docs, fit_words(trusted)), "perplexity")
     own = scores.where(held_out).join(ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     top = F.percentile_approx("perplexity", quantile, 10_000)
     overall = own.agg(top.alias("limit")).first()[0]

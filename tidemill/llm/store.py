@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
+#: Folders written since the innermost ``keep_result`` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write a result as Parquet below ``spark.checkpoint.dir`` and read it back.
@@ -18,5 +23,27 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; intermediate tables need that shared folder")
     path = f"{folder.rstrip('/')}/tidemill-llm/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Keep what ``build`` returns, then delete the tables that it kept on the way.
+
+    Nothing else may read those tables afterwards.
+    """
+    passing: list[str] = []
+    outer = _written.set(passing)
+    try:
+        result = build()
+    finally:
+        _written.reset(outer)
+    kept = keep(result, label)
+    jvm, conf = result.sparkSession._jvm, result.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    for path in passing:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+    return kept
