@@ -12,7 +12,7 @@ from tidemill.llm.decontamination import drop_leaks
 from tidemill.llm.mixing import mixed_documents
 from tidemill.llm.near_duplicates import drop_near_duplicates
 from tidemill.llm.sharding import shard_rows
-from tidemill.llm.store import keep
+from tidemill.llm.store import keep_result
 from tidemill.llm.toxicity import drop_toxic
 from tidemill.tables import read_table
 
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
+        docs = keep_result(lambda: stage(spark, docs, sf_dir), name)
     return docs
