@@ -1,7 +1,7 @@
 """Licence notices in documents, by word bigrams shared with known notices.
 
-Each line, each paragraph and the whole of a text are compared with the
-templates.  A passage matches a template when the Dice coefficient of their sets
+Each line, sentence and paragraph and the whole of a text are compared with the
+templates, so a notice may stand among other sentences of a line.  A passage matches a template when the Dice coefficient of their sets
 of word bigrams, twice the common bigrams over the sum of both sizes, reaches the
 threshold.  The sizes alone bound the coefficient, so a passage is compared only
 with templates of a size that can reach it, and most passages with none.
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidemill.tables import read_table
 
 PERCENT = 80
+#: A sentence ends at one of these marks before white space, unless a digit follows, as in "v. 2.0".
+SENTENCE_END = r"(?<=[.!?;])\s+(?!\d)"
 
 #: Licence identifiers and the wording of their usual notices.
 TEMPLATES = [
@@ -23,14 +25,24 @@ TEMPLATES = [
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -76,7 +88,7 @@ def licence_matches(
     least_words = min(m * percent // (200 - percent) for m in sizes)
     separators = r"\n[ \t\r]*\n"
     text = F.col(text_col)
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, separators), F.array(text)))
+    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, SENTENCE_END), F.split(text, separators), F.array(text)))
     passages = F.transform(passages, lambda p: F.struct(p.alias("passage"), _words(p).alias("words")))
     passages = F.filter(passages, lambda p: F.size(p["words"]) > least_words)
     passages = F.transform(passages, lambda p: F.struct(p["passage"].alias("passage"), _bigrams(p["words"]).alias("bigrams")))
