@@ -34,6 +34,15 @@ def test_volume_anomalies(spark):
     assert got[(START + dt.timedelta(days=8), 2)] == (False, "too_little_history")
 
 
+def test_store_days_without_rows(spark):
+    days = [START + dt.timedelta(weeks=w) for w in range(8)]
+    history = [row for day in days[:6] for row in day_rows(day, 1, 3) + day_rows(day, 2, 3)]
+    history += [row for day in days[:4] for row in day_rows(day, 3, 3)]  # store 3 sells on some Mondays only
+    candidate = day_rows(days[6], 1, 3) + day_rows(days[7], 1, 3) + day_rows(days[7], 2, 3)
+    found = volume_anomalies(spark.createDataFrame(candidate, ROLL), spark.createDataFrame(history, ROLL)).where("is_anomaly").collect()
+    assert [(r.cdate, r.store_id, r.n_rows, r.amount, r.reason) for r in found] == [(days[6], 2, 0, 0, "missing")]
+
+
 def test_forecast_matches_pandas(spark):
     rows = []
     for d in range(60):

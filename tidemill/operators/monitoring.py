@@ -17,6 +17,8 @@ from tidemill.tables import read_table
 ANOMALY_Z = 3.5
 # Days of history a store needs on a weekday before that weekday is scored.
 MIN_HISTORY_DAYS = 4
+# A store is expected on a weekday if it sold on at least this share of such days in the history.
+EXPECTED_SHARE = 0.9
 # Scale a median (or mean) absolute deviation to a standard deviation under normal noise.
 MAD_SCALE = 1.4826
 MEAN_AD_SCALE = 1.2533
@@ -49,6 +51,22 @@ def _robust_z(x: str, median: str, mad: str, mean_ad: str, floor: F.Column) -> F
     return (F.col(x).cast("double") - F.col(median)) / spread
 
 
+def missing_store_days(volume: DataFrame, history: DataFrame, share: float = EXPECTED_SHARE) -> DataFrame:
+    """Store-days without any row on the days of ``volume``, for stores that nearly always sell on that weekday.
+
+    Both inputs are results of ``store_day_volume``; so is this one, with no rows and an amount of zero.
+    """
+    days = history.groupBy("weekday").agg(F.count_distinct("cdate").alias("days"))
+    regular = (
+        history.groupBy("weekday", "store_id").agg(F.count(F.lit(1)).alias("sold")).join(days, "weekday")
+        .where((F.col("sold") >= MIN_HISTORY_DAYS) & (F.col("sold") >= share * F.col("days")))
+    )
+    expected = volume.select("cdate", "weekday").distinct().join(regular, "weekday")
+    return expected.join(volume, ["cdate", "store_id"], "left_anti").select(
+        "cdate", "store_id", F.lit(0).cast("long").alias("n_rows"), F.lit(0).cast(AMOUNT_TYPE).alias("amount"), "weekday"
+    )
+
+
 def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
     """Score each candidate store-day against the store's history on the same weekday.
 
@@ -56,9 +74,13 @@ def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMAL
     and item); ``history`` the rows already loaded.  The baseline is the
     median and the median absolute deviation of the history's daily row
     counts and amounts, which outliers in the history barely move.
+
+    A store that nearly always sells on a weekday but has no rows on such a day
+    of the candidate gets a row for it, an anomaly with the reason ``missing``.
     """
     cand = store_day_volume(candidate, "n_rows")
     hist = store_day_volume(history, "n_rows")
+    cand = cand.unionByName(missing_store_days(cand, hist))
     base = hist.groupBy("store_id", "weekday").agg(
         F.count(F.lit(1)).alias("history_days"),
         F.percentile_approx(F.col("n_rows").cast("double"), 0.5, 10000).alias("median_rows"),
@@ -86,6 +108,7 @@ def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMAL
     has_history = F.coalesce(F.col("history_days"), F.lit(0)) >= MIN_HISTORY_DAYS
     rows_out = has_history & F.coalesce(F.abs("z_rows") > z, F.lit(False))
     amount_out = has_history & F.coalesce(F.abs("z_amount") > z, F.lit(False))
+    missing = F.col("n_rows") == 0
     return scored.select(
         compact_day(F.col("cdate")).alias("part"),
         "cdate",
@@ -98,8 +121,9 @@ def volume_anomalies(candidate: DataFrame, history: DataFrame, z: float = ANOMAL
         "median_amount",
         "z_rows",
         "z_amount",
-        (rows_out | amount_out).alias("is_anomaly"),
-        F.when(rows_out & amount_out, F.lit("rows_and_amount"))
+        (missing | rows_out | amount_out).alias("is_anomaly"),
+        F.when(missing, F.lit("missing"))
+        .when(rows_out & amount_out, F.lit("rows_and_amount"))
         .when(rows_out, F.lit("rows"))
         .when(amount_out, F.lit("amount"))
         .when(~has_history, F.lit("too_little_history"))
