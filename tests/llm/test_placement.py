@@ -73,3 +73,12 @@ def test_long_passages_on_one_or_two_lines(spark):
         1: (line, []), 2: ("", [0]), 3: ("one\ntwo", [1]), 4: (f"{a}\n{b}", []), 5: ("three\nfour", [1, 2]), 6: (told, []),
         7: ("My own start. My own end.", [0]), 8: (short, []), 9: (short, []),
     }
+
+
+def test_sentences_repeat_whatever_ends_and_parts_them(spark):
+    a, b, c, d = (sentence(i, 20) for i in range(20, 24))
+    told = f'{a}! ("{b}?")  {c}。{d}.'
+    spaced = told.replace(" ", "\t ", 3)
+    rows = [(1, told), (2, f"My own start. {spaced} \r My own end."), (3, f"one\n{told}\ntwo")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (told, []), 2: ("My own start. My own end.", [0]), 3: ("one\ntwo", [1])}

@@ -10,6 +10,9 @@ repeated passage goes as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,14 @@ from tidemill.tables import read_table
 WINDOW_LINES = 3
 #: Runs of more words are passages however few lines they take up, and lines of more words are cut into sentences.
 LONG_WORDS = 50
-SENTENCE_START = r"(?<=\s)(?=\S)(?<=[.!?][\"')\]]{0,2}\s{1,4})|(?<=[。！？])(?=\S)"
+#: A sentence's last characters, with the white space before the next one.
+SENTENCE_END = r"((?:[.!?][\"')\]]{0,2}\s{1,4}|[。！？])(?=\S))"
 
 
 def _squeezed(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"[ \t\r\f\x0B]+", " "))
+    # most texts have single spaces only, which is seen faster than replaced
+    other = reduce(or_, (F.contains(text, F.lit(space)) for space in ("  ", "\t", "\r", "\f", "\x0B")))
+    return F.trim(F.when(other, F.regexp_replace(text, r"[ \t\r\f\x0B]+", " ")).otherwise(text))
 
 
 def _n_words(squeezed: Column) -> Column:
@@ -33,7 +39,9 @@ def _n_words(squeezed: Column) -> Column:
 def _pieces(text_col: str) -> Column:
     """``(line, text)`` of each line, or of each sentence of a long line, in order."""
     # so many words have twice as many characters, which are counted faster
-    parts = lambda x: F.when((F.length(x) > 2 * LONG_WORDS) & (_n_words(_squeezed(x)) > LONG_WORDS), F.split(x, SENTENCE_START)).otherwise(F.array(x))
+    long = lambda x: (F.length(x) > 2 * LONG_WORDS) & (_n_words(_squeezed(x)) > LONG_WORDS)
+    # a line has no line feed of its own, so one can mark where its sentences end
+    parts = lambda x: F.when(long(x), F.split(F.regexp_replace(x, SENTENCE_END, "$1\n"), "\n")).otherwise(F.array(x))
     return F.flatten(F.transform(
         F.split(text_col, "\n"), lambda x, i: F.transform(parts(x), lambda part: F.struct(i.alias("line"), part.alias("text")))
     ))
