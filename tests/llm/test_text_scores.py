@@ -1,8 +1,11 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +89,23 @@ def test_held_out_documents_are_likelier_than_by_counts(spark):
     got = document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     held_out = got.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert got.count() == 1000 and 100 < held_out[2] < 200 and held_out[0] > 0.95 * held_out[1]
+
+
+def test_arcs_of_a_block_take_little_memory_and_leave_in_parts(monkeypatch):
+    monkeypatch.setattr(module, "READ_BYTES", 1 << 16)
+    monkeypatch.setattr(module, "MERGED_KEYS", 1 << 12)
+    text = sentence(1, 8_000)
+    docs = pa.record_batch({"text": [text] * 100, "held_out": [i % 2 == 0 for i in range(100)]})
+    states = module.States(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1, 1, 0.5)
+    parts = list(module._requests(states)((pa.scalar(7),), iter([docs])))
+    words = read(text)
+    assert max(p.num_rows for p in parts) <= 1 << 12 and sum(p.num_rows for p in parts) == len(set(words)) + 1  # one pair: all words share a state
+    assert sum(sum(p["n"].to_pylist()) for p in parts) == 2 * 50 * len(words) and {b for p in parts for b in p["block"].to_pylist()} == {7}
+
+    keys = np.arange(50_000)
+    tracemalloc.start()
+    merged, n = module._merged_early((keys.copy(), np.ones(len(keys), np.int32)) for _ in range(100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (merged == keys).all() and (n == 100).all()
+    assert peak < 20 * keys.nbytes  # the runs alone are 150 times that

@@ -15,7 +15,7 @@ these and no others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,8 @@ BLOCK_BYTES = 3 << 23
 READ_BYTES = 1 << 19
 #: Bytes of text whose words are counted before they leave a task.
 COUNTED_BYTES = 1 << 23
+#: Keys of arcs that are put together at once at least, and that leave a task at once.
+MERGED_KEYS = 1 << 18
 #: Stands for the end of a text.  It also precedes the first word of one.
 END = np.uint64(0x5E0F7E87)
 
@@ -89,14 +91,31 @@ def _own_key(words: np.ndarray) -> np.ndarray:
 
 
 def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of several runs with their summed counts."""
-    keys = np.unique(np.concatenate([own for own, _ in found]))
-    total = np.zeros(len(keys), np.int64)
+    """Sorted keys of several runs with their summed counts; a run has each key once."""
+    keys = np.concatenate([own for own, _ in found])
+    keys.sort()  # in place, as the table of np.unique takes several times the memory
+    first = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=first[1:])
+    keys = keys[first]
+    total = np.zeros(len(keys), found[0][1].dtype)
     for own, n in found:
         total[np.searchsorted(keys, own)] += n
     return keys, total
 
 
+def _merged_early(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for any number of runs: they are merged whenever half as many keys as the last merge left have come."""
+    found, limit, waiting = [], MERGED_KEYS, 0
+    for run in runs:
+        found.append(run)
+        waiting += len(run[0])
+        if waiting > limit:
+            found = [_merged(found)]
+            waiting = len(found[0][0])
+            limit = waiting + max(waiting // 2, MERGED_KEYS)
+    return _merged(found)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found, read = [], 0
 
@@ -107,7 +126,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text"), READ_BYTES):
             words, n = np.unique(tokens(block)[0], return_counts=True)
-            found.append((words, n.astype(np.int32)))
+            found.append((words, n))
             read += len(block.data)
             if read >= COUNTED_BYTES:
                 yield counted()
@@ -130,33 +149,34 @@ def fit_states(training: DataFrame) -> States:
     return States(hashes[order], counts[order], total.tokens, total.types, discount)
 
 
-def _runs(states: States, docs: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+def _runs(states: States, docs: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """A block's documents a few at a time: tokens, each document's first one, their steps, and which of them the model learns from."""
-    for batch in docs.select(["text", "held_out"]).to_batches():
+    for batch in docs:
         learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         for block in blocks(batch.column("text"), READ_BYTES):
             words, firsts = tokens(block)
             yield words, firsts, *states.steps(words, firsts), np.repeat(learnt[block.first : block.first + block.rows], np.diff(firsts))
 
 
-def _arcs(states: States, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _arcs(states: States, docs: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of the arcs that a block may take, with their counts in its own training texts."""
-    found = []
-    for words, _, number, _, pairs, learnt in _runs(states, docs):
-        rare = number == 0
-        wanted = np.concatenate([_own_key(words[rare]), pairs])
-        keys = np.unique(wanted)
-        own, times = np.unique(wanted[np.concatenate([learnt[rare], learnt])], return_counts=True)
-        n = np.zeros(len(keys), np.int32)
-        n[np.searchsorted(keys, own)] = times
-        found.append((keys, n))
-    return _merged(found)
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for words, _, number, _, pairs, learnt in _runs(states, docs):
+            rare = number == 0
+            for part, counted in ((learnt, 1), (~learnt, 0)):
+                keys, n = np.unique(np.concatenate([_own_key(words[rare & part]), pairs[part]]), return_counts=True)
+                yield keys, n.astype(np.int32) * counted
+
+    return _merged_early(found())
 
 
 def _requests(states: States):
-    def run(docs: pa.Table) -> pa.Table:
+    def run(block: tuple[pa.Scalar, ...], docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n = _arcs(states, docs)
-        return pa.table({"block": pa.array(np.full(len(keys), docs["block"][0].as_py())), "key": keys, "n": n})
+        for at in range(0, len(keys), MERGED_KEYS):
+            part = slice(at, at + MERGED_KEYS)
+            yield pa.RecordBatch.from_arrays([pa.repeat(block[0], len(keys[part])), pa.array(keys[part]), pa.array(n[part], pa.int64())], names=["block", "key", "n"])
 
     return run
 
@@ -173,11 +193,13 @@ def _traverse(states: States, id_col: str):
         schema = [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         if not docs.num_rows:
             return pa.table([docs["id"], docs["held_out"], *[pa.array([], t) for t in (pa.int64(),) * 3 + (pa.float64(),) * 2]], names=schema)
-        keys, totals = _arcs(states, docs)
+        texts = docs.select(["text", "held_out"]).to_batches()
+        keys, n = _arcs(states, texts)
+        totals = n.astype(np.int64)
         for batch in elsewhere.to_batches():
             totals[np.searchsorted(keys, batch.column("key").to_numpy())] += batch.column("n").to_numpy()
         found = []
-        for words, firsts, number, state, pairs, _ in _runs(states, docs):
+        for words, firsts, number, state, pairs, _ in _runs(states, texts):
             rare = np.flatnonzero(number == 0)
             times = np.append(0, states.counts)[number]
             times[rare] = totals[np.searchsorted(keys, _own_key(words[rare]))]
