@@ -188,6 +188,35 @@ def test_failed_write_keeps_target(spark, target, monkeypatch):
         assert rows(target.read()) == before, kind
 
 
+def test_loads_of_two_tables_write_at_the_same_time(spark, tmp_path):
+    meeting = str(tmp_path)
+
+    def meet(batches):
+        """Lets rows pass once the other load's rows are being written too."""
+        import pathlib
+        import time
+
+        for batch in batches:
+            own = batch.column("id")[0].as_py()
+            pathlib.Path(meeting, str(own)).touch()
+            until = time.time() + 30
+            while not pathlib.Path(meeting, str(1 - own)).exists():
+                if time.time() > until:
+                    raise TimeoutError("the other load does not write")
+                time.sleep(0.05)
+            yield batch
+
+    db = scratch_database(spark, "meeting")
+
+    def load(i):
+        spark.sql(f"CREATE TABLE {db}.t{i} (id BIGINT, part STRING) USING parquet PARTITIONED BY (part)")
+        met = spark.range(i, i + 1, 1, 1).mapInArrow(meet, "id long").withColumn("part", F.lit("20240315"))
+        return CatalogTarget(spark, f"{db}.t{i}").write_like(f"{db}.new{i}", met)
+
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(load, range(2))) == [1, 1]
+
+
 def test_files_do_not_grow_with_tasks(spark, target):
     many = spark.range(0, 4000, 1, 16).select(F.expr("date_add(DATE'2024-03-01', CAST(id % 20 AS INT))").alias("cdate"), F.col("id").alias("store_id"))
     replace_day_partitions(spark, many, target)
