@@ -1,9 +1,11 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from tests.llm.rows import SCHEMA, odd_rows, sentence
+from tidemill.llm import perplexity
 from tidemill.llm.perplexity import discounts, fit_words, judge_perplexity, score_words
 
 
@@ -56,3 +58,27 @@ def test_odd_rows_and_empty_tables(spark):
     found = judge_perplexity(docs, ids)
     assert found.columns == ["doc_id", "lang", "n_words", "perplexity", "kept"] and found.count() == docs.count()
     assert judge_perplexity(docs.limit(0), ids).count() == 0 and judge_perplexity(docs, ids.limit(0)).where("kept").count() == 6
+
+
+def test_terms_travel_in_slices_and_leave_nothing_behind(spark, monkeypatch):
+    """No table of a slice holds more than a part of the pairs, and only the result stays."""
+    monkeypatch.setattr(perplexity, "FREQUENT", 1)
+    sizes, real = {}, perplexity.keep
+
+    def keep(df, label):
+        kept = real(df, label)
+        sizes.setdefault(label, []).append(kept.count())
+        return kept
+
+    monkeypatch.setattr(perplexity, "keep", keep)
+    texts = [sentence(i, 60) for i in range(40)]
+    rows = [(i, text, "en") for i, text in enumerate(texts)] + [(3, texts[3], "en")] * 2 + [(None, texts[5], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    folder = Path(spark.conf.get("spark.checkpoint.dir")) / "tidemill-llm"
+    before = set(folder.glob("*"))
+    found = judge_perplexity(docs, docs.select("doc_id").where("doc_id < 30")).collect()
+    assert len(found) == len(rows)
+    same = [r for r in found if r.doc_id == 3]
+    assert len(same) == 3 and len({round(r.perplexity, 6) for r in same}) == 1 and {r.n_words for r in same} == {len(texts[3].split())}
+    assert len(sizes["pair-counts"]) > 1 and max(sizes["pair-counts"]) < sum(sizes["pair-counts"]) / 2
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before] == ["perplexity"]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Folders written since the innermost ``keep_result`` began.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+#: The folder of each table that ``keep`` returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
@@ -27,7 +31,34 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     written = _written.get()
     if written is not None:
         written.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    _folders[kept] = path
+    return kept
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+
+
+def discard(*kept: DataFrame) -> None:
+    """Delete tables that ``keep`` returned and that nothing reads any more."""
+    for table in kept:
+        _delete(table.sparkSession, [_folders.pop(table)])
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as soon as it ends, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def keep_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -42,8 +73,5 @@ def keep_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
     finally:
         _written.reset(outer)
     kept = keep(result, label)
-    jvm, conf = result.sparkSession._jvm, result.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    for path in passing:
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(conf).delete(folder, True)
+    _delete(result.sparkSession, passing)
     return kept

@@ -27,6 +27,9 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: White space adds nothing to a word.
+_VALUES = np.where(_IS_SPACE, np.uint64(0), BYTE_VALUES)
+_LOWER_VALUES = _VALUES[LOWER]
 
 
 @dataclass
@@ -85,12 +88,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _powers(n: int) -> np.ndarray:
-    p = np.full(max(n, 1), BASE, dtype=np.uint64)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    p = np.full(n, base, dtype=np.uint64)
     p[0] = 1
     return np.multiply.accumulate(p)
 
 
+_RUN = 1 << 12
+_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+_POWERS, _INVERSES = _powers(BASE, _RUN), _powers(_INVERSE, _RUN)
+
+
 def hash_words(block: Block, lower: bool = True) -> Words:
     """Hash every word of a block; with ``lower`` the letters A-Z count as a-z."""
     data = block.data
@@ -105,13 +113,18 @@ def hash_words(block: Block, lower: bool = True) -> Words:
     firsts = np.searchsorted(begins, block.starts)
     if not len(begins):
         return Words(np.zeros(0, np.uint64), begins, begins, firsts)
-    spots = np.flatnonzero(inside)
-    at = np.searchsorted(spots, begins)
-    lengths = np.diff(np.append(at, len(spots)))
-    place = np.arange(len(spots)) - np.repeat(at, lengths)
-    letters = data[spots]
-    values = BYTE_VALUES[LOWER[letters] if lower else letters] * _powers(int(lengths.max()))[place]
-    return Words(mix(np.add.reduceat(values, at) + lengths.astype(np.uint64)), begins, begins + lengths, firsts)
+    end = inside
+    end[:-1] &= ~inside[1:] | begin[1:]
+    ends = np.flatnonzero(end) + 1
+    # weigh each byte by its place in the block, then divide a word's sum by the power of its first place
+    values = (_LOWER_VALUES if lower else _VALUES)[data]
+    runs = len(data) // _RUN + 1
+    far, back = (_powers(np.uint64(pow(int(base), _RUN, 1 << 64)), runs) for base in (BASE, _INVERSE))
+    for i in range(runs):
+        run = values[i * _RUN : (i + 1) * _RUN]
+        run *= _POWERS[: len(run)] * far[i]
+    sums = np.add.reduceat(values, begins) * _INVERSES[begins % _RUN] * back[begins // _RUN]
+    return Words(mix(sums + (ends - begins).astype(np.uint64)), begins, ends, firsts)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
